@@ -9,6 +9,7 @@ are never grouped or shuffled to be parsed.
 Element columns:
     fetch_id, url   carried from the input row
     pos             pre-order index of the element in its document, from 0
+    nth             index among the document's elements with the same tag
     tag             lower-case tag name (XML tag case is ignored)
     parent          pos of the parent element, -1 at the top
     sib             index among the parent's element children, from 0
@@ -37,7 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ELEMENT_SCHEMA = (
-    "fetch_id bigint, url string, pos int, tag string, parent int, sib int, "
+    "fetch_id bigint, url string, pos int, tag string, nth int, parent int, sib int, "
     "anc array<int>, anc_tags array<string>, anc_sigs array<string>, "
     "attrs map<string,string>, classes array<string>, display string, hidden boolean, "
     "text string, own_text string, first_tag string, first_text string, lead_text string"
@@ -197,11 +198,14 @@ def parse_elements(body: str) -> list[dict]:
         p._close_to(0)
     els = p.elements
     out = []
+    seen: dict[str, int] = {}
     for el in els:
+        nth = seen.get(el.tag, 0)
+        seen[el.tag] = nth + 1
         text = "".join(p.chunks[el.start:el.end])
         first = el.first
         out.append({
-            "pos": el.pos, "tag": el.tag, "parent": el.parent, "sib": el.sib,
+            "pos": el.pos, "tag": el.tag, "nth": nth, "parent": el.parent, "sib": el.sib,
             "anc": el.anc, "anc_tags": [els[i].tag for i in el.anc],
             "anc_sigs": [_signature(els[i]) for i in el.anc],
             "attrs": list(el.attrs.items()), "classes": el.classes,
@@ -216,7 +220,7 @@ def parse_elements(body: str) -> list[dict]:
 
 _ARROW_SCHEMA = pa.schema([
     ("fetch_id", pa.int64()), ("url", pa.string()), ("pos", pa.int32()), ("tag", pa.string()),
-    ("parent", pa.int32()), ("sib", pa.int32()), ("anc", pa.list_(pa.int32())),
+    ("nth", pa.int32()), ("parent", pa.int32()), ("sib", pa.int32()), ("anc", pa.list_(pa.int32())),
     ("anc_tags", pa.list_(pa.string())), ("anc_sigs", pa.list_(pa.string())),
     ("attrs", pa.map_(pa.string(), pa.string())), ("classes", pa.list_(pa.string())),
     ("display", pa.string()), ("hidden", pa.bool_()), ("text", pa.string()),
