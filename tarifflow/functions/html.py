@@ -21,12 +21,12 @@ def decode_entities(c) -> Column:
 
 
 def tag_free_text(body) -> Column:
-    """Page text: comments, scripts and styles dropped, tags removed (text
-    nodes joined with nothing between them), entities decoded."""
+    """Page text: comments, scripts and styles dropped, each tag replaced by
+    a space (so words of adjacent elements stay apart), entities decoded."""
     s = F.regexp_replace(col(body), r"(?s)<!--.*?-->", "")
     s = F.regexp_replace(s, r"(?is)<script\b[^>]*>.*?</script\s*>", "")
     s = F.regexp_replace(s, r"(?is)<style\b[^>]*>.*?</style\s*>", "")
-    s = F.regexp_replace(s, r"(?s)<[^>]*>", "")
+    s = F.regexp_replace(s, r"(?s)<[^>]*>", " ")
     return decode_entities(s)
 
 
