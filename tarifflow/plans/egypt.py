@@ -197,8 +197,9 @@ def egypt_schedule(spark: SparkSession, root: str) -> DataFrame:
     listing = schedule_listing(pages).select("chapter", "page", "row_no", "item")
     names = FIELDS + ["agreements"]
     chosen = choose_records(listing, detail_records(pages, True), names, names)
-    out = chosen.select("chapter", "page", "row_no", "item", *names,
-                        F.when(F.col("source").isNotNull(), "ok").otherwise("error").alias("status"))
+    out = snapshot.stage(chosen.select("chapter", "page", "row_no", "item", *names,
+                                       F.when(F.col("source").isNotNull(), "ok").otherwise("error")
+                                       .alias("status")), "egypt_schedule")
     export = render_outcomes(out.withColumn("item", C.protect_code("item")), names)
     csv_io.write_table_csv(export, work_dir(spark, "egypt-schedule"), "quote_all")
     return out

@@ -41,13 +41,25 @@ def latest_fetches(pages: DataFrame, source: str | list[str] | None = None) -> D
               .select("url", "r.*"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer
+    partitions than that (a few large files); a finely split input is left
+    as it is, so large inputs are not shuffled."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def usable_pages(pages: DataFrame, source: str | list[str] | None = None) -> DataFrame:
-    """Every usable fetch (not yet deduplicated): fetch_id, url, body."""
+    """Every usable fetch (not yet deduplicated): fetch_id, url, body.
+
+    Parsing a page is the costly step, so coarse inputs are spread first."""
     df = pages
     if source is not None:
         sources = [source] if isinstance(source, str) else list(source)
         df = df.filter(F.col("source").isin(sources))
-    return df.filter(usable_flag()).select("fetch_id", "url", "body")
+    return spread(df.filter(usable_flag()).select("fetch_id", "url", "body"))
 
 
 def keep_latest(rows: DataFrame, pages: DataFrame,

@@ -25,3 +25,10 @@ def snapshot(df: DataFrame, root: str, stage: str, mode: str = "errorifexists")
     path = f"{root.rstrip('/')}/{stage}/version={uuid.uuid4().hex}"
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write a job's result once as stage ``name`` under the checkpoint
+    folder and return the read-back, so exports and callers reuse it
+    instead of computing the result again."""
+    return snapshot(df, stage_root(df.sparkSession), name)
