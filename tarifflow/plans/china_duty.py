@@ -196,7 +196,7 @@ def repair_chain(df: DataFrame) -> DataFrame:
     trailing rate columns joined and split into special, class and general;
     the code taken from the code cell; trailing decimal promoted; 'ex',
     empty and noise rows dropped; '?' restored to the delta sign; codes
-    padded to 4+4.
+    (digits and dots only) padded to 4+4, other first tokens give no code.
     """
     df = repair.shift_in_trailing_token(df, COLS)
     df = repair.shift_right_on_cjk(df, COLS)
@@ -215,7 +215,8 @@ def repair_chain(df: DataFrame) -> DataFrame:
     out_cols = ["code_text", "mfn", "agr_rate", "agr_parties", "special", "class", "general"]
     df = noise_free(df, out_cols)
     df = repair.replace_symbol(df, out_cols)
-    return df.withColumn("hs_code", padded_code(F.col("code"), out_cols[1:]))
+    code_like = F.coalesce(F.col("code").rlike(r"^[0-9]+(\.[0-9]+)*$"), F.lit(False))
+    return df.withColumn("hs_code", F.when(code_like, padded_code(F.col("code"), out_cols[1:])))
 
 
 def china_drift_repair(spark: SparkSession, root: str) -> DataFrame:
