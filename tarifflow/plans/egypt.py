@@ -179,7 +179,8 @@ def fallback_lookup(spark: SparkSession, root: str) -> DataFrame:
     """For each listed item, the 6-digit or full-code record as a whole."""
     pages = _pages(spark, root)
     items = listing_rows(pages).select("item").distinct()
-    chosen = choose_records(items, detail_records(pages, False), FIELDS, FIELDS)
+    records = snapshot.stage(detail_records(pages, False), "egypt_detail_records")
+    chosen = choose_records(items, records, FIELDS, FIELDS)
     return chosen.select("item", "source", *FIELDS)
 
 
@@ -196,7 +197,10 @@ def egypt_schedule(spark: SparkSession, root: str) -> DataFrame:
     pages = _pages(spark, root)
     listing = schedule_listing(pages).select("chapter", "page", "row_no", "item")
     names = FIELDS + ["agreements"]
-    chosen = choose_records(listing, detail_records(pages, True), names, names)
+    # Records are read twice (as prefix and as full-code record): write the
+    # narrow table once instead of extracting the pages twice.
+    records = snapshot.stage(detail_records(pages, True), "egypt_detail_records")
+    chosen = choose_records(listing, records, names, names)
     out = snapshot.stage(chosen.select("chapter", "page", "row_no", "item", *names,
                                        F.when(F.col("source").isNotNull(), "ok").otherwise("error")
                                        .alias("status")), "egypt_schedule")
