@@ -104,9 +104,11 @@ def listed_items(els: DataFrame, table_class: str = "table") -> DataFrame:
 
 # -- cells after a label ------------------------------------------------------
 
-def label_cells(els: DataFrame, label: str) -> DataFrame:
+def label_cells(els: DataFrame, label: str, docs: DataFrame | None = None) -> DataFrame:
     """Per document: the td that follows (in document order) the first td
     whose stripped text equals ``label``. Columns: fetch_id, url, found, value.
+    ``docs`` (fetch_id, url) lists the documents to report (by default those
+    with elements).
     """
     tds = els.filter(F.col("tag") == "td").select(*DOC, "pos", strip(F.col("text")).alias("text"))
     first_label = (tds.filter(F.col("text") == label)
@@ -114,8 +116,9 @@ def label_cells(els: DataFrame, label: str) -> DataFrame:
     after = (tds.join(first_label, "fetch_id")
                 .filter(F.col("pos") > F.col("label_pos"))
                 .groupBy("fetch_id").agg(F.min_by("text", "pos").alias("value")))
-    docs = els.select(*DOC).distinct()
-    return (docs.join(first_label, "fetch_id", "left").join(after, "fetch_id", "left")
+    if docs is None:
+        docs = els.select(*DOC).distinct()
+    return (docs.select(*DOC).join(first_label, "fetch_id", "left").join(after, "fetch_id", "left")
                 .select(*DOC, F.col("value").isNotNull().alias("found"), "value"))
 
 
@@ -140,14 +143,16 @@ def label_blocks(els: DataFrame) -> DataFrame:
 
 def labelled_fields(els: DataFrame, fields: dict[str, str], last: bool = True,
                     value: str = "direct", description_class: str = "span12",
-                    field_class: str = "span6", content_class: str = "content") -> DataFrame:
+                    field_class: str = "span6", content_class: str = "content",
+                    docs: DataFrame | None = None) -> DataFrame:
     """One row per document with a column per label.
 
     ``fields`` maps an output column to a label ('unit' -> 'Unit'). The
     description is the first block in a div.span12.content; other fields
     come from div.span6.content blocks. With ``last`` the last block of a
     label wins, else the first. ``value`` is 'direct' (direct text after the
-    label) or 'rest' (all text less the label).
+    label) or 'rest' (all text less the label). ``docs`` (fetch_id, url)
+    lists the documents to report (by default those with elements).
     """
     blocks = label_blocks(els)
     pick = F.max_by if last else F.min_by
@@ -158,8 +163,9 @@ def labelled_fields(els: DataFrame, fields: dict[str, str], last: bool = True,
         cond = in_field & (F.col("label") == lab)
         aggs.append(pick(F.when(cond, F.col(value)), F.when(cond, F.col("pos"))).alias(out))
     per_doc = blocks.groupBy("fetch_id").agg(*aggs)
-    docs = els.select(*DOC).distinct()
-    return docs.join(per_doc, "fetch_id", "left")
+    if docs is None:
+        docs = els.select(*DOC).distinct()
+    return docs.select(*DOC).join(per_doc, "fetch_id", "left")
 
 
 # -- agreement pairs ----------------------------------------------------------
@@ -304,12 +310,14 @@ def detail_cells(els: DataFrame, table_class: str = "showTable", body_id: str =
 
 # -- XML tax responses ---------------------------------------------------------
 
-def tax_items(els: DataFrame, scope_tag: str = "response") -> DataFrame:
+def tax_items(els: DataFrame, docs: DataFrame | None = None, scope_tag: str = "response") -> DataFrame:
     """Code, description and each item (with an accountname) of XML responses.
 
     Scope is the first ``response`` element, else the whole document. Columns:
     fetch_id, url, code, description, pos (null when no item), account,
-    value, rcb.
+    value, rcb. ``docs`` (fetch_id, url) lists every response to report, so
+    that an empty body still gives its one row; by default the documents
+    that have elements.
     """
     scope = (els.filter(F.col("tag") == scope_tag).groupBy("fetch_id").agg(F.min("pos").alias("scope")))
     scoped = els.join(scope, "fetch_id", "left").withColumn("scope", F.coalesce("scope", F.lit(-1)))
@@ -330,8 +338,9 @@ def tax_items(els: DataFrame, scope_tag: str = "response") -> DataFrame:
                 .join(fields, ["fetch_id", "item_pos"], "inner").filter("has_account"))
     w = Window.partitionBy("fetch_id").orderBy("item_pos")
     items = items.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
-    docs = els.select(*DOC).distinct()
-    return (docs.join(head, "fetch_id", "left").join(items, "fetch_id", "left")
+    if docs is None:
+        docs = els.select(*DOC).distinct()
+    return (docs.select(*DOC).join(head, "fetch_id", "left").join(items, "fetch_id", "left")
                 .select(*DOC, "code", "description", "pos", "account", "value", "rcb"))
 
 

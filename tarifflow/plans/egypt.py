@@ -91,7 +91,8 @@ def schedule_listing(pages: DataFrame) -> DataFrame:
 
 def detail_fields(pages: DataFrame, last: bool = True, value: str = "direct") -> DataFrame:
     """Labelled fields per usable latest detail page."""
-    return extract.labelled_fields(latest_elements(pages, "eg_detail"), DETAIL_LABELS, last, value)
+    return extract.labelled_fields(latest_elements(pages, "eg_detail"), DETAIL_LABELS, last, value,
+                                   docs=documents.usable_latest(pages, "eg_detail"))
 
 
 def labelled_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +114,7 @@ def detail_agreements(pages: DataFrame) -> DataFrame:
     """Per usable latest detail page, its agreement pairs joined in order."""
     els = latest_elements(pages, "eg_detail")
     joined = extract.join_pairs(extract.agreement_pairs(els), pair_text())
-    return els.select("fetch_id", "url").distinct().join(joined.drop("url"), "fetch_id", "left")
+    return documents.usable_latest(pages, "eg_detail").join(joined.drop("url"), "fetch_id", "left")
 
 
 def join_agreement_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -233,16 +234,22 @@ def egypt_schedule_v1(spark: SparkSession, root: str) -> DataFrame:
 
 # -- tax responses ------------------------------------------------------------------
 
+def response_items(pages: DataFrame) -> DataFrame:
+    """Tax items of each usable latest tax response (one row with null item
+    fields for a response without items, an empty body included)."""
+    docs = documents.latest_fetches(pages, "eg_tax").filter("usable").select("fetch_id", "url")
+    return extract.tax_items(latest_elements(pages, "eg_tax"), docs)
+
+
 def tax_items(spark: SparkSession, root: str) -> DataFrame:
     """Code, description and every tax item of each XML tax response."""
-    items = extract.tax_items(latest_elements(_pages(spark, root), "eg_tax"))
+    items = response_items(_pages(spark, root))
     return items.select("url", "pos", "code", "description", "account", "value", "rcb")
 
 
 def pivot_taxes(spark: SparkSession, root: str) -> DataFrame:
     """Basic, EFTA and VAT rates chosen from each response's tax items."""
-    items = extract.tax_items(latest_elements(_pages(spark, root), "eg_tax"))
-    piv = extract.pivot_tax_items(items, AR_VAT, AR_IMPORT, AR_EFTA)
+    piv = extract.pivot_tax_items(response_items(_pages(spark, root)), AR_VAT, AR_IMPORT, AR_EFTA)
     return piv.select("url", "code", "basic", "efta", "vat")
 
 
@@ -255,8 +262,7 @@ def egypt_taxes(spark: SparkSession, root: str) -> DataFrame:
              .filter(F.col("hs_code").rlike("^[0-9]{10}$")).distinct()
              .withColumn("url", fill_template(EG_TAX_URL, code=F.col("hs_code"))))
     latest = documents.latest_fetches(pages, "eg_tax").select("url", "usable")
-    items = extract.tax_items(latest_elements(pages, "eg_tax"))
-    piv = extract.pivot_tax_items(items, AR_VAT, AR_IMPORT, AR_EFTA).drop("fetch_id")
+    piv = extract.pivot_tax_items(response_items(pages), AR_VAT, AR_IMPORT, AR_EFTA).drop("fetch_id")
     j = codes.join(latest, "url", "left").join(piv, "url", "left")
     ok = F.coalesce(F.col("usable"), F.lit(False))
     content = F.col("code").isNotNull() | F.col("description").isNotNull() | F.coalesce(F.col("has_items"), F.lit(False))

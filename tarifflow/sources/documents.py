@@ -51,6 +51,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def usable_latest(pages: DataFrame, source: str | list[str] | None = None) -> DataFrame:
+    """(fetch_id, url) of each url whose latest fetch is usable: the pages an
+    extraction reports on, empty bodies included."""
+    return latest_fetches(pages, source).filter("usable").select("fetch_id", "url")
+
+
 def usable_pages(pages: DataFrame, source: str | list[str] | None = None) -> DataFrame:
     """Every usable fetch (not yet deduplicated): fetch_id, url, body.
 

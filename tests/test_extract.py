@@ -123,3 +123,22 @@ def test_tax_items_case_insensitive_last_wins(spark):
     assert got == [("t1", 0, "IMP", "5%", ""), ("t1", 1, "IMP", "0%", "EFTA deal"), ("t1", 2, "IMP", "2%", "other")]
     piv = {r.url: (r.code, r.basic, r.efta, r.vat) for r in extract.pivot_tax_items(items, "VAT", "IMP", "EFTA").collect()}
     assert piv == {"t1": ("0101210010", "2%", "0%", None), "t2": (None, None, None, None)}
+
+
+def test_empty_usable_bodies_still_report(spark):
+    """A 200 response with an empty body has no elements but is a usable page:
+    every per-page extraction still gives its one row."""
+    tax = [(1, "t1", "x", 200, "", 0), (2, "t2", "x", 200, "<response><Code>1</Code></response>", 0),
+           (3, "t3", "x", 500, "<response/>", 0)]
+    pages = pages_df(spark, tax)
+    els = documents.extract_latest(pages, "x", markup.html_elements)
+    items = extract.tax_items(els, documents.usable_latest(pages, "x"))
+    assert sorted((r.url, r.pos, r.code) for r in items.collect()) == [("t1", None, None), ("t2", None, "1")]
+
+    cells = [(1, "c1", "y", 200, "", 0), (2, "c2", "y", 200, "<table><tr><td>L</td><td> 9% </td></tr></table>", 0)]
+    pages = pages_df(spark, cells)
+    els = documents.extract_latest(pages, "y", markup.html_elements)
+    got = {r.url: (r.found, r.value) for r in extract.label_cells(els, "L", documents.usable_latest(pages, "y")).collect()}
+    assert got == {"c1": (False, None), "c2": (True, "9%")}
+    fields = extract.labelled_fields(els, {"unit": "Unit"}, docs=documents.usable_latest(pages, "y"))
+    assert sorted(r.url for r in fields.collect()) == ["c1", "c2"]
