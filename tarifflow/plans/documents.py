@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifflow.functions import codes as C
-from tarifflow.functions import text as T
 from tarifflow.plans import australia, china_vat, egypt
 from tarifflow.plans.requests import fill_template
 from tarifflow.session import work_dir

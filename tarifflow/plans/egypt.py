@@ -19,7 +19,7 @@ from tarifflow.functions.html import url_param
 from tarifflow.operators import extract, ordering
 from tarifflow.plans.requests import EG_TAX_URL, fill_template
 from tarifflow.session import work_dir
-from tarifflow.sources import csv_io, documents, markup, snapshot, state, tables
+from tarifflow.sources import csv_io, documents, snapshot, state, tables
 
 DETAIL_URL = "https://customs-eg.example/item?code={code}"
 
@@ -43,8 +43,9 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_elements(pages: DataFrame, source: str) -> DataFrame:
-    """Element rows of the usable latest response of each url of a source."""
-    return documents.extract_latest(pages, source, markup.html_elements)
+    """Element rows of the usable latest response of each url of a source
+    (parsed once per job)."""
+    return documents.parsed_elements(pages, source)
 
 
 # -- listings -----------------------------------------------------------------

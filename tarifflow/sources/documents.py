@@ -13,11 +13,17 @@ fetch, and its narrow output is semi-joined to the winners by ``fetch_id``.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarifflow.sources import markup, snapshot
+
+#: Staged element rows per pages table and source (see :func:`parsed_elements`).
+_PARSED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
 
 def usable_flag(status: str = "http_status", body: str = "body") -> Column:
     return (F.col(status) == 200) & F.col(body).isNotNull()
@@ -83,3 +89,22 @@ def extract_latest(pages: DataFrame, source: str | list[str],
     ``fetch_id``.
     """
     return keep_latest(extractor(usable_pages(pages, source)), pages, source)
+
+
+def parsed_elements(pages: DataFrame, source: str) -> DataFrame:
+    """Element rows of the usable latest fetch of each url of ``source``,
+    parsed once per pages table.
+
+    The element scan is Python and the costliest step of a page job, and
+    every extraction branches into several selections (tables, rows, cells,
+    labels) that would each re-run it. So the first call writes the element
+    rows as a stage table under the checkpoint folder; every selection then
+    reads those files, pruned to the columns it uses, and a lost executor
+    re-reads the stage instead of re-parsing pages. Later calls with the same
+    ``pages`` DataFrame (the same job) reuse the stage.
+    """
+    staged = _PARSED.setdefault(pages, {})
+    if source not in staged:
+        els = extract_latest(pages, source, markup.html_elements)
+        staged[source] = snapshot.stage(els, f"elements_{source}")
+    return staged[source]
