@@ -10,14 +10,20 @@ per tax id, the latest ok result, else the latest result.
 
 The fold depends only on the set of responses seen, not on their arrival
 order, so a stream split into any micro-batches, or restarted, ends in the
-same state as the batch fold over the whole table.
+same state as the batch fold over the whole table. Moreover only two events
+per tax id can ever decide it: the latest hit and the best result (an ok one
+before any other, then the latest). So the events seen so far are kept
+compacted to those two rows per tax id, and each micro-batch merges its own
+events into them: its cost follows the number of tax ids and the batch, not
+the length of the stream's history.
 
 Streaming: ``readStream`` over a folder of landed page files, one
-``foreachBatch`` per micro-batch. A batch writes its extracted events to
-``events/batch=<id>`` (overwritten on replay, so a repeated batch adds
-nothing) and then a complete state version ``state/version=<id>``. The query
-checkpoint records which files were processed, so a restart continues
-without loss; a batch that committed its version is skipped when replayed.
+``foreachBatch`` per micro-batch. A batch writes the compacted events as
+``events/version=<id>`` and then a complete state version
+``state/version=<id>``. The query checkpoint records which files were
+processed, so a restart continues without loss; a batch that committed its
+state version is skipped when replayed, and one replayed after writing only
+its events merges the same events again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -98,6 +104,19 @@ def fold(saved: DataFrame, events: DataFrame) -> DataFrame:
                        F.when(F.col("r.status") == "ok", F.col("r.vat_rate")).alias("vat_rate"), "r.status")
 
 
+def compact(events: DataFrame) -> DataFrame:
+    """Per tax id, the events that can still decide its state: the latest hit
+    and the best result (ok before any other status, then the latest).
+    Partially aggregated, so a hot tax id is combined map-side."""
+    rec = F.struct(*[F.col(c) for c in events.columns])
+    is_hit = F.col("kind") == "hit"
+    hits = (events.filter(is_hit).groupBy("tax_id")
+                  .agg(F.max_by(rec, F.struct("at", "id")).alias("e")))
+    results = (events.filter(~is_hit).groupBy("tax_id")
+                     .agg(F.max_by(rec, F.struct((F.col("status") == "ok").alias("ok"), "at", "id")).alias("e")))
+    return hits.unionByName(results).select("e.*")
+
+
 def batch_state(saved: DataFrame, pages: DataFrame) -> DataFrame:
     """The fold over a whole table of pages at once."""
     return fold(saved, response_events(pages))
@@ -123,9 +142,11 @@ def run_stream(spark: SparkSession, landing: str, saved: DataFrame, out_root: st
     def process(batch: DataFrame, batch_id: int) -> None:
         if _done(spark, out_root, batch_id):
             return
-        response_events(batch).write.mode("overwrite").parquet(f"{events_root}/batch={batch_id}")
-        all_events = spark.read.schema(EVENT_SCHEMA + ", batch long").parquet(events_root).drop("batch")
-        current = fold(saved, all_events)
+        seen = state.read_latest(spark, events_root, EVENT_SCHEMA)
+        merged = compact(seen.unionByName(response_events(batch)))
+        path = state.version_path(events_root, batch_id)
+        merged.write.mode("overwrite").parquet(path)
+        current = fold(saved, spark.read.schema(EVENT_SCHEMA).parquet(path))
         current.write.mode("overwrite").parquet(state.version_path(f"{out_root}/state", batch_id))
 
     query = (stream.writeStream.foreachBatch(process)
