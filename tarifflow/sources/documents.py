@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tarifflow.sources import markup, snapshot
 
-#: Staged element rows per pages table and source (see :func:`parsed_elements`).
-_PARSED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+#: Stage tables per pages table (see :func:`staged_once`).
+_STAGED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
 def usable_flag(status: str = "http_status", body: str = "body") -> Column:
@@ -91,6 +91,16 @@ def extract_latest(pages: DataFrame, source: str | list[str],
     return keep_latest(extractor(usable_pages(pages, source)), pages, source)
 
 
+def staged_once(pages: DataFrame, key: tuple, name: str,
+                build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``build(pages)`` written once as stage table ``name`` per ``pages``
+    DataFrame and ``key``; later calls in the same job read the stage."""
+    staged = _STAGED.setdefault(pages, {})
+    if key not in staged:
+        staged[key] = snapshot.stage(build(pages), name)
+    return staged[key]
+
+
 def parsed_elements(pages: DataFrame, source: str) -> DataFrame:
     """Element rows of the usable latest fetch of each url of ``source``,
     parsed once per pages table.
@@ -103,8 +113,5 @@ def parsed_elements(pages: DataFrame, source: str) -> DataFrame:
     re-reads the stage instead of re-parsing pages. Later calls with the same
     ``pages`` DataFrame (the same job) reuse the stage.
     """
-    staged = _PARSED.setdefault(pages, {})
-    if source not in staged:
-        els = extract_latest(pages, source, markup.html_elements)
-        staged[source] = snapshot.stage(els, f"elements_{source}")
-    return staged[source]
+    return staged_once(pages, ("elements", source), f"elements_{source}",
+                       lambda p: extract_latest(p, source, markup.html_elements))
