@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifflow.functions import codes as C
@@ -40,11 +40,23 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return tables.fetched_pages(spark, root)
 
 
+def reject_reason() -> Column:
+    """Why a response is set aside: 'status' (not HTTP 200) or 'empty' (no
+    body, or only whitespace); null for a usable response."""
+    return (F.when(F.col("http_status") != 200, "status")
+             .when(F.col("body").isNull() | F.col("body").rlike(r"(?U)^\s*$"), "empty"))
+
+
+def rejects(pages: DataFrame) -> DataFrame:
+    """Responses set aside, whole, with their reason. The reason is a per-row
+    test, so this is a map-side filter of the scan: no join and no shuffle of
+    bodies."""
+    return pages.withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull())
+
+
 def ingest(pages: DataFrame) -> DataFrame:
     """Accept or reject each response and mark the latest accepted per url."""
-    reason = (F.when(F.col("http_status") != 200, "status")
-               .when(F.col("body").isNull() | F.col("body").rlike(r"(?U)^\s*$"), "empty"))
-    flagged = pages.select("fetch_id", "url", "source", "fetched_at", reason.alias("reason"))
+    flagged = pages.select("fetch_id", "url", "source", "fetched_at", reject_reason().alias("reason"))
     accepted = flagged.filter(F.col("reason").isNull())
     latest = (accepted.groupBy("url")
               .agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
@@ -57,10 +69,8 @@ def ingest(pages: DataFrame) -> DataFrame:
 def ingest_documents(spark: SparkSession, root: str) -> DataFrame:
     """Scan landed responses; rejects are written to their own table."""
     pages = _pages(spark, root)
-    out = ingest(pages)
-    rejects = pages.join(out.filter(~F.col("accepted")).select("fetch_id", "reason"), "fetch_id", "left_semi")
-    rejects.write.parquet(work_dir(spark, "ingest") + "/rejects")
-    return out
+    rejects(pages).write.parquet(work_dir(spark, "ingest") + "/rejects")
+    return ingest(pages)
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -139,3 +139,17 @@ def test_stream_restart_equals_batch(spark, data_dir):
     assert sorted(tuple(r) for r in final.collect()) == want
     replay = stream.run_stream(spark, landing, saved, out, ckpt, max_files=1)
     assert sorted(tuple(r) for r in replay.collect()) == want
+
+
+def test_rejects_keep_rows_and_reason(spark):
+    from tarifflow.plans import documents as D
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, "u1", "s", 200, None, t, t, "<p>ok</p>"), (2, "u1", "s", 503, "busy", t, t, None),
+            (3, "u2", "s", 200, None, t, t, "  \n "), (4, "u3", "s", 200, None, t, t, None),
+            (5, "u4", "s", 404, "gone", t, t, "<p>not found</p>")]
+    pages = spark.createDataFrame(rows, "fetch_id long, url string, source string, http_status int, error string, "
+                                        "fetched_at timestamp, landed_at timestamp, body string")
+    got = {r.fetch_id: (r.reason, r.body) for r in D.rejects(pages).collect()}
+    assert got == {2: ("status", None), 3: ("empty", "  \n "), 4: ("empty", None), 5: ("status", "<p>not found</p>")}
+    flags = {r.fetch_id: (r.accepted, r.latest) for r in D.ingest(pages).collect()}
+    assert flags == {1: (True, True), 2: (False, False), 3: (False, False), 4: (False, False), 5: (False, False)}
