@@ -29,15 +29,32 @@ def usable_flag(status: str = "http_status", body: str = "body") -> Column:
     return (F.col(status) == 200) & F.col(body).isNotNull()
 
 
+def _sources(source: str | list[str] | None) -> tuple[str, ...] | None:
+    if source is None:
+        return None
+    return (source,) if isinstance(source, str) else tuple(source)
+
+
 def latest_fetches(pages: DataFrame, source: str | list[str] | None = None) -> DataFrame:
     """One row per url: its latest fetch and whether that fetch is usable.
 
     Columns: url, source, fetch_id, fetched_at, http_status, error, usable.
+
+    Usability needs ``body IS NOT NULL``, which reads the body column, the
+    largest of the table, and a page job asks for the latest fetches of a
+    source several times. So the narrow result (one row per url) is written
+    once per job and source as a stage table and reused.
     """
+    sources = _sources(source)
+    name = "latest_" + ("_".join(sorted(sources)) if sources else "all")
+    return staged_once(pages, ("latest", tuple(sorted(sources)) if sources else None), name,
+                       lambda p: _latest_plan(p, sources))
+
+
+def _latest_plan(pages: DataFrame, sources: tuple[str, ...] | None) -> DataFrame:
     df = pages
-    if source is not None:
-        sources = [source] if isinstance(source, str) else list(source)
-        df = df.filter(F.col("source").isin(sources))
+    if sources is not None:
+        df = df.filter(F.col("source").isin(list(sources)))
     rec = F.struct(
         F.col("fetch_id"), F.col("source"), F.col("fetched_at"), F.col("http_status"),
         F.col("error"), usable_flag().alias("usable"))
