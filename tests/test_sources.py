@@ -153,3 +153,22 @@ def test_rejects_keep_rows_and_reason(spark):
     assert got == {2: ("status", None), 3: ("empty", "  \n "), 4: ("empty", None), 5: ("status", "<p>not found</p>")}
     flags = {r.fetch_id: (r.accepted, r.latest) for r in D.ingest(pages).collect()}
     assert flags == {1: (True, True), 2: (False, False), 3: (False, False), 4: (False, False), 5: (False, False)}
+
+
+def test_pages_are_parsed_once_per_pages_table(spark):
+    """A job that asks twice for a source's elements or latest fetches reads
+    one stage table; another pages table gets its own. Pages are made up for
+    the test."""
+    from tarifflow.sources import documents
+    t = dt.datetime(2024, 1, 1)
+    schema = ("fetch_id long, url string, source string, http_status int, error string, "
+              "fetched_at timestamp, landed_at timestamp, body string")
+    rows = [(1, "u", "s", 200, None, t, t, "<table><tr><td>a</td></tr></table>"),
+            (2, "u", "s", 200, None, t + dt.timedelta(hours=1), t, "<table><tr><td>b</td></tr></table>")]
+    pages = spark.createDataFrame(rows, schema)
+    first, again = documents.parsed_elements(pages, "s"), documents.parsed_elements(pages, "s")
+    assert first is again
+    assert documents.latest_fetches(pages, "s") is documents.latest_fetches(pages, ["s"])
+    assert {r.fetch_id for r in first.collect()} == {2}
+    other = spark.createDataFrame(rows, schema)
+    assert documents.parsed_elements(other, "s") is not first
