@@ -9,6 +9,10 @@ Bodies are never shuffled. The winner per url is chosen from narrow columns
 with a partially aggregated ``max_by`` (a refetched hot url is combined
 map-side before the exchange). Extraction then runs map-side on every usable
 fetch, and its narrow output is semi-joined to the winners by ``fetch_id``.
+
+A job reads its pages several times (winners per source, element rows,
+mined codes), so these narrow results are written once per job as stage
+tables (:func:`staged_once`) and every later use reads the stage.
 """
 
 from __future__ import annotations
@@ -84,10 +88,9 @@ def usable_pages(pages: DataFrame, source: str | list[str] | None = None) -> Dat
     """Every usable fetch (not yet deduplicated): fetch_id, url, body.
 
     Parsing a page is the costly step, so coarse inputs are spread first."""
-    df = pages
-    if source is not None:
-        sources = [source] if isinstance(source, str) else list(source)
-        df = df.filter(F.col("source").isin(sources))
+    df, sources = pages, _sources(source)
+    if sources is not None:
+        df = df.filter(F.col("source").isin(list(sources)))
     return spread(df.filter(usable_flag()).select("fetch_id", "url", "body"))
 
 
