@@ -37,22 +37,16 @@ def table_rows(els: DataFrame, skip_first: bool = True) -> DataFrame:
     Rows with no td or only empty cells are dropped; the first tr of each
     table is skipped when ``skip_first``.
     """
-    tables = els.filter(F.col("tag") == "table").select(
-        "fetch_id", F.col("pos").alias("table_pos"), F.col("nth").alias("table_no"))
-    trs = els.filter(F.col("tag") == "tr").select(
-        *DOC, F.col("pos").alias("tr_pos"), nearest_ancestor("table").alias("table_pos"))
-    w = Window.partitionBy("fetch_id", "table_pos").orderBy("tr_pos")
-    trs = trs.filter(F.col("table_pos").isNotNull()).withColumn(
-        "row_no", (F.row_number().over(w) - 1).cast("long"))
+    # Every td carries its row's index and table (set by the element scan),
+    # so one aggregation per row builds it: no numbering window and no joins.
+    tds = els.filter((F.col("tag") == "td") & F.col("row_index").isNotNull())
     if skip_first:
-        trs = trs.filter(F.col("row_no") > 0)
-    tds = (els.filter(F.col("tag") == "td")
-              .select("fetch_id", nearest_ancestor("tr").alias("tr_pos"),
-                      F.struct(F.col("pos"), clean_cell(F.col("text")).alias("text")).alias("cell"))
-              .groupBy("fetch_id", "tr_pos").agg(F.collect_list("cell").alias("cells")))
-    rows = (trs.join(tds, ["fetch_id", "tr_pos"], "inner")
-               .join(tables, ["fetch_id", "table_pos"], "inner")
-               .select(*DOC, "table_no", "tr_pos", "row_no", _ordered_texts().alias("cells")))
+        tds = tds.filter(F.col("row_index") > 0)
+    rows = (tds.groupBy("fetch_id", nearest_ancestor("tr").alias("tr_pos"))
+               .agg(F.any_value("url").alias("url"), F.any_value("row_table").alias("table_no"),
+                    F.any_value("row_index").cast("long").alias("row_no"),
+                    F.collect_list(F.struct(F.col("pos"), clean_cell(F.col("text")).alias("text"))).alias("cells")))
+    rows = rows.select(*DOC, "table_no", "tr_pos", "row_no", _ordered_texts().alias("cells"))
     return rows.filter(F.exists("cells", lambda c: c != ""))
 
 
@@ -60,22 +54,18 @@ def first_table_rows(els: DataFrame, table_class: str = "table") -> DataFrame:
     """Rows after the header of each document's first table with a class.
 
     Columns: fetch_id, url, row_no (0-based among the rows after the
-    header), tr_pos, cells (td texts stripped, all kept).
+    header), tr_pos, cells (td texts stripped, all kept). Rows without a td
+    are not returned (their numbers are still counted).
     """
     first = (els.filter((F.col("tag") == "table") & has_class(table_class))
-                .groupBy("fetch_id").agg(F.min("pos").alias("table_pos")))
-    trs = (els.filter(F.col("tag") == "tr")
-              .select(*DOC, F.col("pos").alias("tr_pos"), nearest_ancestor("table").alias("table_pos"))
-              .join(first, ["fetch_id", "table_pos"], "left_semi"))
-    w = Window.partitionBy("fetch_id").orderBy("tr_pos")
-    trs = trs.withColumn("row_no", (F.row_number().over(w) - 2).cast("long")).filter("row_no >= 0")
-    tds = (els.filter(F.col("tag") == "td")
-              .select("fetch_id", nearest_ancestor("tr").alias("tr_pos"),
-                      F.struct(F.col("pos"), strip(F.col("text")).alias("text")).alias("cell"))
-              .groupBy("fetch_id", "tr_pos").agg(F.collect_list("cell").alias("cells")))
-    return (trs.join(tds, ["fetch_id", "tr_pos"], "left")
-               .select(*DOC, "row_no", "tr_pos",
-                       F.coalesce(_ordered_texts(), F.array().cast("array<string>")).alias("cells")))
+                .groupBy("fetch_id").agg(F.min("nth").alias("first_table")))
+    tds = (els.filter((F.col("tag") == "td") & (F.col("row_index") >= 1))
+              .join(first, "fetch_id")
+              .filter(F.col("row_table") == F.col("first_table")))
+    rows = (tds.groupBy("fetch_id", nearest_ancestor("tr").alias("tr_pos"))
+               .agg(F.any_value("url").alias("url"), (F.any_value("row_index") - 1).cast("long").alias("row_no"),
+                    F.collect_list(F.struct(F.col("pos"), strip(F.col("text")).alias("text"))).alias("cells")))
+    return rows.select(*DOC, "row_no", "tr_pos", _ordered_texts().alias("cells"))
 
 
 def table_has_body(els: DataFrame, table_class: str = "table") -> DataFrame:

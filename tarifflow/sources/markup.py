@@ -24,6 +24,9 @@ Element columns:
     own_text        the element's direct text only (children excluded)
     first_tag, first_text   tag and text of the first child element
     lead_text       direct text before the first child element
+    row_index       for a tr, its 0-based index among the rows of its nearest
+                    table; for other elements, that of their nearest tr
+    row_table       document-order index of that row's table (its ``nth``)
 
 Comments, ``script`` and ``style`` content are ignored.
 """
@@ -41,7 +44,8 @@ ELEMENT_SCHEMA = (
     "fetch_id bigint, url string, pos int, tag string, nth int, parent int, sib int, "
     "anc array<int>, anc_tags array<string>, anc_sigs array<string>, "
     "attrs map<string,string>, classes array<string>, display string, hidden boolean, "
-    "text string, own_text string, first_tag string, first_text string, lead_text string"
+    "text string, own_text string, first_tag string, first_text string, lead_text string, "
+    "row_index int, row_table int"
 )
 
 _VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link",
@@ -199,9 +203,27 @@ def parse_elements(body: str) -> list[dict]:
     els = p.elements
     out = []
     seen: dict[str, int] = {}
+    table_nth: dict[int, int] = {}
+    rows_in: dict[int, int] = {}
+    row_of: dict[int, tuple[int, int]] = {}
     for el in els:
         nth = seen.get(el.tag, 0)
         seen[el.tag] = nth + 1
+        # Row position carried by every element, so that a table's rows and
+        # cells need no relational numbering later.
+        row = None
+        if el.tag == "table":
+            table_nth[el.pos] = nth
+        if el.tag == "tr":
+            t = next((a for a in reversed(el.anc) if els[a].tag == "table"), None)
+            if t is not None:
+                row = (rows_in.get(t, 0), table_nth[t])
+                rows_in[t] = row[0] + 1
+                row_of[el.pos] = row
+        else:
+            tr = next((a for a in reversed(el.anc) if els[a].tag == "tr"), None)
+            if tr is not None:
+                row = row_of.get(tr)
         text = "".join(p.chunks[el.start:el.end])
         first = el.first
         out.append({
@@ -214,6 +236,7 @@ def parse_elements(body: str) -> list[dict]:
             "first_tag": first.tag if first is not None else None,
             "first_text": "".join(p.chunks[first.start:first.end]) if first is not None else None,
             "lead_text": "".join(el.lead),
+            "row_index": row[0] if row else None, "row_table": row[1] if row else None,
         })
     return out
 
@@ -225,7 +248,7 @@ _ARROW_SCHEMA = pa.schema([
     ("attrs", pa.map_(pa.string(), pa.string())), ("classes", pa.list_(pa.string())),
     ("display", pa.string()), ("hidden", pa.bool_()), ("text", pa.string()),
     ("own_text", pa.string()), ("first_tag", pa.string()), ("first_text", pa.string()),
-    ("lead_text", pa.string()),
+    ("lead_text", pa.string()), ("row_index", pa.int32()), ("row_table", pa.int32()),
 ])
 
 
