@@ -234,15 +234,15 @@ def search_hits(els: DataFrame, table_id: str = "listData", link_class: str = "s
               .join(tables, ["fetch_id", "table_pos"], "left_semi"))
     w = Window.partitionBy("fetch_id").orderBy("tr_pos")
     trs = trs.withColumn("pos", F.row_number().over(w) - 1)
-    in_rows = els.select("fetch_id", nearest_ancestor("tr").alias("tr_pos"), "tag", "pos", "text",
-                         "classes", "attrs")
-    cells = (in_rows.filter(F.col("tag") == "td")
-                    .groupBy("fetch_id", "tr_pos")
-                    .agg(F.collect_list(F.struct("pos", strip(F.col("text")).alias("text"))).alias("cells")))
-    links = (in_rows.filter((F.col("tag") == "a") & has_class(link_class))
-                    .groupBy("fetch_id", "tr_pos")
-                    .agg(F.min_by(attr("name"), F.col("pos")).alias("name")))
-    out = (trs.join(cells, ["fetch_id", "tr_pos"], "left").join(links, ["fetch_id", "tr_pos"], "left"))
+    # Cells and the first detail link of each row in one aggregation.
+    is_td = F.col("tag") == "td"
+    is_link = (F.col("tag") == "a") & has_class(link_class)
+    per_row = (els.filter(is_td | is_link)
+                  .groupBy("fetch_id", nearest_ancestor("tr").alias("tr_pos"))
+                  .agg(F.collect_list(F.when(is_td, F.struct("pos", strip(F.col("text")).alias("text"))))
+                        .alias("cells"),
+                       F.min_by(F.when(is_link, attr("name")), F.when(is_link, F.col("pos"))).alias("name")))
+    out = trs.join(per_row, ["fetch_id", "tr_pos"], "left")
     link = F.when(F.col("name").isNotNull(), F.concat(F.lit(detail_prefix), F.col("name")))
     return out.select(*DOC, F.col("pos").cast("int").alias("pos"),
                       F.get(_ordered_texts(), 1).alias("tax_id"), link.alias("detail_url"),
