@@ -72,12 +72,12 @@ def table_has_body(els: DataFrame, table_class: str = "table") -> DataFrame:
     """Per document: does its first table with the class have a tr after the
     first? Documents without such a table are absent."""
     first = (els.filter((F.col("tag") == "table") & has_class(table_class))
-                .groupBy("fetch_id").agg(F.min("pos").alias("table_pos")))
-    trs = (els.filter(F.col("tag") == "tr")
-              .select("fetch_id", nearest_ancestor("table").alias("table_pos"))
-              .groupBy("fetch_id", "table_pos").agg(F.count(F.lit(1)).alias("n_tr")))
-    return (first.join(trs, ["fetch_id", "table_pos"], "left")
-                 .select("fetch_id", (F.coalesce(F.col("n_tr"), F.lit(0)) >= 2).alias("has_rows")))
+                .groupBy("fetch_id").agg(F.min("nth").alias("table_no")))
+    # A table has a row after its first exactly when some tr has index 1.
+    second = (els.filter((F.col("tag") == "tr") & (F.col("row_index") == 1))
+                 .select("fetch_id", F.col("row_table").alias("table_no"), F.lit(True).alias("has_rows")))
+    return (first.join(second, ["fetch_id", "table_no"], "left")
+                 .select("fetch_id", F.coalesce(F.col("has_rows"), F.lit(False)).alias("has_rows")))
 
 
 def listed_items(els: DataFrame, table_class: str = "table") -> DataFrame:
