@@ -142,3 +142,17 @@ def test_empty_usable_bodies_still_report(spark):
     assert got == {"c1": (False, None), "c2": (True, "9%")}
     fields = extract.labelled_fields(els, {"unit": "Unit"}, docs=documents.usable_latest(pages, "y"))
     assert sorted(r.url for r in fields.collect()) == ["c1", "c2"]
+
+
+def test_scan_records_each_elements_table_row():
+    """Every element knows its nearest row's index within that row's table and
+    the table's document order; nested tables count their own rows."""
+    body = ("<table><tr><th>h</th></tr><tr><td>a<table><tr><td>x</td></tr><tr><td>y</td></tr></table></td></tr>"
+            "<tr></tr><tr><td>b</td></tr></table><p>out</p>")
+    recs = markup.parse_elements(body)
+    tds = [(r["text"], r["row_index"], r["row_table"]) for r in recs if r["tag"] == "td"]
+    assert tds == [("axy", 1, 0), ("x", 0, 1), ("y", 1, 1), ("b", 3, 0)]
+    trs = [(r["row_index"], r["row_table"]) for r in recs if r["tag"] == "tr"]
+    assert trs == [(0, 0), (1, 0), (0, 1), (1, 1), (2, 0), (3, 0)]
+    p = next(r for r in recs if r["tag"] == "p")
+    assert (p["row_index"], p["row_table"]) == (None, None)
