@@ -28,6 +28,8 @@ from tarifflow.sources.tables import read_table
 SEQUENCE = 4096
 #: Token that ends each document.
 END = 2
+#: Bytes of text whose distinct words are looked up together.
+TOKENIZED_BYTES = 1 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end: int = END, limit: int = SEQUENCE) -> DataFrame:
@@ -42,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end: int = END, limit: int = S
     def cut(batches):
         encoder, last = PretokenEncoder(definition.value), np.array([end], "<u4")
         for batch in batches:
-            for chunk in text_chunks(batch.column("text")):
+            for chunk in text_chunks(batch.column("text"), TOKENIZED_BYTES):
                 ids, begins = encoder.encode(chunk)
                 whole = encoder.whole_rows(chunk)
                 rows, starts, totals, pieces = [], [], [], []

@@ -15,6 +15,7 @@ import json
 import sys
 import unicodedata
 from functools import cache
+from struct import pack
 from typing import NamedTuple
 
 import numpy as np
@@ -84,11 +85,23 @@ def _split(points: np.ndarray, begins: np.ndarray, with_blank: bool) -> tuple[np
     return (starts, ends) if with_blank else (starts[solid[starts]], ends[solid[starts]])
 
 
-class Tokens(NamedTuple):
-    """Of each pre-token: its number among the distinct ones; and of each row, its first pre-token."""
+class Pretokens(NamedTuple):
+    """The pre-tokens of a chunk: the hashes of the distinct ones, which of them
+    stands where, where each row begins, and the characters and spans of the distinct ones."""
 
+    hashes: np.ndarray
     which: np.ndarray
     rows: np.ndarray
+    points: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def texts(self, some: np.ndarray) -> list[str]:
+        """The texts of some of the distinct pre-tokens."""
+        starts, lengths = self.starts[some], self.ends[some] - self.starts[some]
+        ends = np.cumsum(lengths)
+        text = self.points[np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())].tobytes().decode("utf-32-le")
+        return [text[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
 
 class PretokenEncoder:
@@ -104,12 +117,10 @@ class PretokenEncoder:
         self.specials = [t["content"] for t in settings["added_tokens"]]
         self.ids: dict[int, bytes] = {}
 
-    def _text(self, points: np.ndarray) -> str:
-        return points.tobytes().decode("utf-32-le")
-
-    def merge(self, pretoken: str) -> list[int]:
-        """Ids of one pre-token."""
-        return [t.id for t in self.tokenizer.model.tokenize(pretoken.encode().decode("latin-1").translate(_byte_letters()))]
+    def merge(self, pretokens: list[str]) -> list[list[int]]:
+        """Ids of each pre-token."""
+        letters, tokenize = _byte_letters(), self.tokenizer.model.tokenize
+        return [[t.id for t in tokenize(p.encode().decode("latin-1").translate(letters))] for p in pretokens]
 
     def whole_rows(self, chunk: Chunk) -> dict[int, list[int]]:
         """Ids of the rows that only the tokenizer itself reads rightly."""
@@ -125,29 +136,29 @@ class PretokenEncoder:
         rows = [(k, raw[a:b].decode("utf-8", "replace")) for k, (a, b) in enumerate(zip(chunk.offsets[:-1], chunk.offsets[1:]))]
         return {k: self.tokenizer.encode(t, add_special_tokens=False).ids for k, t in rows if special(t)}
 
-    def pretokens(self, chunk: Chunk) -> tuple[np.ndarray, list[str], Tokens]:
-        """Hashes of the chunk's distinct pre-tokens, a function that gives their texts, and where they stand."""
+    def pretokens(self, chunk: Chunk) -> Pretokens:
+        """What the chunk's texts split into."""
         points, begins = chunk.characters()
         if self.lowers:
             points = _tables()[1][points]
         starts, ends = _split(points, begins, not self.lowers)
         hashes, at, which = np.unique(span_hashes(points.astype(np.uint64) + np.uint64(1), starts, ends), return_index=True, return_inverse=True)
-        return hashes, lambda k: self._text(points[starts[at[k]]:ends[at[k]]]), Tokens(which, np.searchsorted(starts, begins))
+        return Pretokens(hashes, which, np.searchsorted(starts, begins), points, starts[at], ends[at])
 
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows one after the other, and where each row begins."""
-        hashes, text, (which, rows) = self.pretokens(chunk)
+        found = self.pretokens(chunk)
+        which, keys = found.which, found.hashes.tolist()
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
-        pieces = []
-        for k, h in enumerate(hashes.tolist()):
-            if (ids := self.ids.get(h)) is None:
-                ids = self.ids[h] = np.array(self.merge(text(k)), np.uint32).tobytes()
-            pieces.append(ids)
+        new = [k for k, h in enumerate(keys) if h not in self.ids]
+        if new:
+            self.ids.update(zip([keys[k] for k in new], (pack(f"<{len(ids)}I", *ids) for ids in self.merge(found.texts(np.array(new))))))
+        pieces = [self.ids[h] for h in keys]
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         flat, begins = np.frombuffer(b"".join(pieces), np.uint32), np.cumsum(lengths) - lengths
         before = np.concatenate(([0], np.cumsum(lengths[which])))
-        return flat[np.repeat(begins[which] - before[:-1], lengths[which]) + np.arange(before[-1])], before[rows]
+        return flat[np.repeat(begins[which] - before[:-1], lengths[which]) + np.arange(before[-1])], before[found.rows]
 
 
 def definition_of(path: str) -> str:

@@ -50,18 +50,18 @@ def count_tokens(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataF
         for batch in batches:
             sizes, totals = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             for chunk in text_chunks(batch.column("text")):
-                hashes, text, (which, rows) = encoder.pretokens(chunk)
+                found = encoder.pretokens(chunk)
+                hashes = found.hashes
                 counts = np.ones(len(hashes), np.int64)
                 rest = np.flatnonzero(whole[np.minimum(np.searchsorted(whole, hashes), len(whole) - 1)] != hashes)
                 if len(merged) > REMEMBERED:
                     merged.clear()
-                for k, h in zip(rest.tolist(), hashes[rest].tolist()):
-                    if (n := merged.get(h)) is None:
-                        n = merged[h] = len(encoder.merge(text(k)))
-                    counts[k] = n
-                before = np.concatenate(([0], np.cumsum(counts[which])))
+                new = np.array([k for k, h in zip(rest.tolist(), hashes[rest].tolist()) if h not in merged], np.int64)
+                merged.update(zip(hashes[new].tolist(), map(len, encoder.merge(found.texts(new)))))
+                counts[rest] = [merged[h] for h in hashes[rest].tolist()]
+                before = np.concatenate(([0], np.cumsum(counts[found.which])))
                 here = slice(chunk.first, chunk.last)
-                sizes[here], totals[here] = np.diff(chunk.offsets), np.diff(before[rows])
+                sizes[here], totals[here] = np.diff(chunk.offsets), np.diff(before[found.rows])
                 for row, ids in encoder.whole_rows(chunk).items():
                     totals[chunk.first + row] = len(ids)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(totals)], ["doc_id", "n_bytes", "n_tokens"])
