@@ -39,7 +39,7 @@ NOTICES = {
     "licensed under a creative commons attribution 4 0 international license": "cc-by",
 }
 #: Share of a notice's word pairs that a span must hold.
-COVERED = 0.8
+COVERED = 0.85
 #: Words that may be added or missing between two parts of one notice.
 SLACK = 3
 
