@@ -122,8 +122,9 @@ def choose_boundary(sizes: dict[int, int], percent: int) -> int:
 
 
 def set_keys(docs: DataFrame, shingle: int, percent: int, boundary: int, frequent) -> DataFrame:
-    """Keys under which linked sets meet: ``key``, ``node``, ``size``, and
-    ``shared``, the size of the subset that the key stands for, 0 for a list.
+    """Keys under which linked sets meet: ``key``, ``node``, ``size``, ``shared``,
+    the size of the subset that the key stands for, 0 for a list, and ``place``,
+    how many rarer n-grams the set has.
 
     Sets up to ``boundary`` are small. Sets that can still link to a small one
     have subsets as well as lists.
@@ -148,7 +149,7 @@ def set_keys(docs: DataFrame, shingle: int, percent: int, boundary: int, frequen
         grams, counts = model.value
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
-                keys, nodes, sizes, shared = [], [], [], []
+                keys, nodes, sizes, shared, places = [], [], [], [], []
                 for members in shingle_sets(batch.column("text").slice(at, 1024), shingle):
                     if len(members):
                         node = _node(members)
@@ -157,19 +158,38 @@ def set_keys(docs: DataFrame, shingle: int, percent: int, boundary: int, frequen
                             nodes.append(np.full(len(found), node, np.int64))
                             sizes.append(np.full(len(found), len(members), np.int32))
                             shared.append(np.full(len(found), common, np.int32))
+                            places.append(np.arange(len(found), dtype=np.int32))
                 if keys:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), *(pa.array(np.concatenate(c)) for c in (nodes, sizes, shared))],
-                                                     ["key", "node", "size", "shared"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), *(pa.array(np.concatenate(c)) for c in (nodes, sizes, shared, places))],
+                                                     ["key", "node", "size", "shared", "place"])
 
-    return docs.mapInArrow(write, "key long, node long, size int, shared int")
+    return docs.mapInArrow(write, "key long, node long, size int, shared int, place int")
 
 
 def _enough(overlap, a, b, percent: int):
     return 100 * overlap >= percent * (a + b - overlap)
 
 
-def compare(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes whose texts really link. ``texts`` has ``node`` and ``text``."""
+def still_possible(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of nodes that their lists don't rule out.
+
+    Up to the last n-gram that both have in a list, all that only one of them
+    has is known; linked sets differ in few.
+    """
+    a, b = (lists.select("key", F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("place").alias(f"place_{c}")) for c in "ab")
+    alone = F.max("place_a") + F.max("place_b") + 2 - 2 * F.count("*")
+    return (pairs.join(a, "a").join(b, ["b", "key"]).groupBy("a", "b")
+            .agg(alone.alias("alone"), F.min("size_a").alias("size_a"), F.min("size_b").alias("size_b"))
+            .where((100 + percent) * F.col("alone") <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+            .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b"))
+
+
+def compare(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of nodes whose texts really link."""
+    pairs = stage(pairs, "pairs")
+    involved = pairs.select("a").union(pairs.select("b")).distinct().join(classes, F.col("a") == F.col("node")).select("node", F.col("first").alias("doc_id"))
+    texts = stage(docs.join(involved, "doc_id").select("node", "text"), "texts")
+
     def check(batches):
         for batch in batches:
             left, right = (list(shingle_sets(batch.column(c), shingle)) for c in ("text_a", "text_b"))
@@ -198,16 +218,14 @@ def link_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     # smallest member links to whichever member links to any.
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min("size").alias("least")).where("low != high")
     members = stage(keys.join(shared, "key").distinct(), "members")
-    lists = members.where("shared = 0").select("key", "node", "size", "low")
+    lists = members.where("shared = 0").select("key", "node", "size", "place", "low")
     subsets = members.where("shared > 0")
     centres = subsets.where("size = least").groupBy("key").agg(F.min("node").alias("centre"))
     proven = (subsets.where(_enough(F.col("shared"), F.col("size"), F.col("least"), percent)).join(centres, "key")
               .where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")))
 
-    involved = lists.select("node").distinct().join(classes, "node").select("node", F.col("first").alias("doc_id"))
-    texts = stage(docs.join(involved, "doc_id").select("node", "text"), "texts")
     to_one = lists.where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
-    links = stage(proven.unionAll(compare(to_one, texts, shingle, percent)), "found")
+    links = stage(proven.unionAll(compare(still_possible(to_one, lists, percent), docs, classes, shingle, percent)), "found")
     parts = connected_components(links)
 
     placed = lists.join(parts, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("part"))
@@ -217,7 +235,7 @@ def link_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     apart = (open_lists.join(other, "key").where("node < b AND part != part_b")
              .where(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
              .select(F.col("node").alias("a"), "b").distinct())
-    parts = connected_components(links.unionAll(compare(apart, texts, shingle, percent)))
+    parts = connected_components(links.unionAll(compare(still_possible(apart, lists, percent), docs, classes, shingle, percent)))
 
     named = classes.join(parts, "node", "left").select("node", "first", F.coalesce("component", "node").alias("part"))
     smallest = named.groupBy("part").agg(F.min("first").alias("component_id"))
