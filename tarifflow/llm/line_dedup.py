@@ -39,7 +39,7 @@ def _with_chunks(docs: DataFrame) -> DataFrame:
     cut = marked.select("row", "lines", "marks", F.filter(F.sequence(F.lit(0), F.size("marks") - 1), ends).alias("ends"))
     return cut.select("row", F.transform("ends", chunk).alias("cut")).select("row", F.transform("cut", lambda c: F.struct(
         c["text"].alias("text"), F.xxhash64(c["text"]).alias("hash"),
-        (c["long"] | c["text"].rlike(r"\S[^\n]*\n\s*\S")).alias("counts"))).alias("chunks"))
+        (c["long"] | F.contains(F.btrim(c["text"], F.lit(" \t\r\n")), F.lit("\n"))).alias("counts"))).alias("chunks"))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
