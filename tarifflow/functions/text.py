@@ -15,13 +15,14 @@ CJK_BASIC = r"[\x{4e00}-\x{9fff}]"
 # Han ideographs to remove from rate cells: basic block, extension A,
 # extension B, extensions C-E (three adjacent ranges merged).
 CJK_ALL = r"[\x{4e00}-\x{9fff}\x{3400}-\x{4dbf}\x{20000}-\x{2a6df}\x{2a700}-\x{2ceaf}]+"
-# A capital R standing alone: bounded by start, end, whitespace or punctuation.
-LONE_R = r"(?U)(?:^|\s)R(?:\s|$)|(?:^|\s)R(\W)|(\W)R(?:\s|$)"
+# A capital R standing alone: next to punctuation, with the space on its other
+# side, and anywhere else. Neighbours are only looked at, so that two markers
+# can share one.
+R_AT_PUNCTUATION = r"(?U)(?:\s|(?<!\w))R(?=[^\w\s])|(?<=[^\w\s])R(?:\s|(?!\w))"
+LONE_R = r"(?U)(?<!\w)R(?!\w)"
 # Stray unit tokens in goods text (whole words, case-sensitive).
 UNIT_NOISE = r"(?U)\bo\b|\bg\b|\bkg\b"
 
-_OPEN, _CLOSE = "\ue000", "\ue001"  # private-use marks around a replacement
-
 
 def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -68,10 +69,8 @@ def strip_lone_r(c) -> Column:
     """Remove stand-alone R markers. Punctuation next to the marker stays,
     otherwise it leaves one space; spaces collapse, ends are stripped and an
     empty result becomes null. 'RCEP' is untouched."""
-    marked = F.regexp_replace(col(c), LONE_R, _OPEN + "$1$2" + _CLOSE)
-    spaced = F.replace(marked, F.lit(_OPEN + _CLOSE), F.lit(" "))
-    plain = F.translate(spaced, _OPEN + _CLOSE, "")
-    return F.nullif(squash_whitespace(plain), F.lit(""))
+    beside = F.regexp_replace(col(c), R_AT_PUNCTUATION, "")
+    return F.nullif(squash_whitespace(F.regexp_replace(beside, LONE_R, " ")), F.lit(""))
 
 
 def strip_unit_tokens(c) -> Column:

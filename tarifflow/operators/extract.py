@@ -324,7 +324,8 @@ def tax_items(els: DataFrame, docs: DataFrame | None = None, scope_tag: str = "r
         *[F.min_by(F.when(F.col("tag") == t, F.col("t")), F.when(F.col("tag") == t, F.col("pos"))).alias(n)
           for t, n in (("accountname", "account"), ("description", "value"), ("rcbname", "rcb"))],
         F.bool_or(F.col("tag") == "accountname").alias("has_account"))
-    items = (els.filter(F.col("tag") == "item").select("fetch_id", F.col("pos").alias("item_pos"))
+    inside = (F.col("scope") < 0) | F.array_contains("anc", F.col("scope"))
+    items = (scoped.filter((F.col("tag") == "item") & inside).select("fetch_id", F.col("pos").alias("item_pos"))
                 .join(fields, ["fetch_id", "item_pos"], "inner").filter("has_account"))
     w = Window.partitionBy("fetch_id").orderBy("item_pos")
     items = items.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))

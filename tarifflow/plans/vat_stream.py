@@ -10,10 +10,13 @@ from tarifflow.sources import tables
 from tarifflow.streaming import vat_state as S
 
 
-def vat_state_stream(spark: SparkSession, root: str) -> DataFrame:
+def vat_state_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stream the landed responses into VAT state, starting from the saved
-    state, and return the final state version."""
-    saved = tables.vat_state(spark, root)
-    base = work_dir(spark, "vat-stream")
-    out = S.run_stream(spark, root, saved, base + "/out", base + "/checkpoint", glob="fetched_pages.parquet")
+    state, and return the final state version.
+
+    ``folder`` keeps the stream's checkpoint and state versions; a later call
+    with the same one continues there. Without it the run starts afresh.
+    """
+    folder = folder or work_dir(spark, "vat-stream")
+    out = S.run_stream(spark, tables.table_path(root, "fetched_pages"), tables.vat_state(spark, root), f"{folder}/out", f"{folder}/checkpoint")
     return out.select("tax_id", "query_id", "vat_rate", "status")

@@ -21,8 +21,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Windows-1252 and other legacy charsets for decode() of landed files.
-    "spark.sql.legacy.javaCharsets": "true",
 }
 
 

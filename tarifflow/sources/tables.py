@@ -18,6 +18,8 @@ TARIFF_TABLES = (
     "vat_state",          # saved VAT lookup results
     "requested_codes",    # codes submitted to lookup jobs
     "section_files",      # landed section CSV files (path, content bytes)
+    "schedule_words",     # word boxes of schedule PDF pages that print their headers
+    "schedule_rulings",   # ruling lines of the ruled ones among those pages
 )
 
 #: Column order of the stacked duty schedule rows: the code cell, then the

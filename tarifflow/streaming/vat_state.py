@@ -127,16 +127,15 @@ def _done(spark: SparkSession, root: str, batch_id: int) -> bool:
 
 
 def run_stream(spark: SparkSession, landing: str, saved: DataFrame, out_root: str,
-               checkpoint: str, max_files: int | None = None, glob: str | None = None) -> DataFrame:
-    """Process every landed page file of folder ``landing`` (matching
-    ``glob`` when given) not yet processed (availableNow) and return the
-    newest state version."""
+               checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Process every page file at ``landing`` (a folder or one file) not yet
+    processed (availableNow) and return the newest state version, or the
+    saved state while no page has been processed."""
     reader = spark.readStream.schema(PAGE_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(landing)
+    # As a pattern, the path may be a single file; a plain path has to be a folder.
+    stream = reader.parquet(f"{landing[:-1]}[{landing[-1]}]")
     events_root = f"{out_root}/events"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -153,4 +152,6 @@ def run_stream(spark: SparkSession, landing: str, saved: DataFrame, out_root: st
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if not state.versions(spark, f"{out_root}/state"):
+        return fold(saved, spark.createDataFrame([], EVENT_SCHEMA))
     return state.read_latest(spark, f"{out_root}/state", STATE_SCHEMA)

@@ -125,6 +125,12 @@ def test_tax_items_case_insensitive_last_wins(spark):
     assert piv == {"t1": ("0101210010", "2%", "0%", None), "t2": (None, None, None, None)}
 
 
+def test_tax_items_outside_the_response_do_not_count(spark):
+    item = "<item><AccountName>{}</AccountName></item>"
+    body = f"<all>{item.format('before')}<response><Code>1</Code><list>{item.format('in')}</list></response><response>{item.format('after')}</response></all>"
+    assert [(r.pos, r.account) for r in extract.tax_items(elements(spark, [(1, "t", "x", 200, body, 0)], "x")).collect()] == [(0, "in")]
+
+
 def test_empty_usable_bodies_still_report(spark):
     """A 200 response with an empty body has no elements but is a usable page:
     every per-page extraction still gives its one row."""

@@ -33,6 +33,10 @@ def test_strip_cjk_then_lone_r(spark):
         "0AS", "5 6", "5,", ",5", "RCEP", None, None, None]
 
 
+def test_neighbouring_markers_share_a_border(spark):
+    assert one_col(spark, ["5,R,6", "R R 5", "a R R"], T.strip_lone_r) == ["5,,6", "5", "a"]
+
+
 def test_unit_tokens(spark):
     assert one_col(spark, ["over 8 kg of dog", "o g kg", "kgs"], T.strip_unit_tokens) == [
         "over 8 of dog", "", "kgs"]

@@ -141,6 +141,18 @@ def test_stream_restart_equals_batch(spark, data_dir):
     assert sorted(tuple(r) for r in replay.collect()) == want
 
 
+def test_stream_reads_a_file_or_a_folder_and_continues(spark, data_dir, tmp_path):
+    from tarifflow.plans.vat_stream import vat_state_stream
+    root = os.path.join(data_dir, "sf0.001")
+    pages, saved = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("fetched_pages", "vat_state"))
+    want = sorted(map(tuple, stream.batch_state(saved, pages).collect()))
+    assert sorted(map(tuple, vat_state_stream(spark, root).collect())) == want
+    pages.repartition(3).write.parquet(f"{tmp_path}/fetched_pages.parquet")
+    saved.write.parquet(f"{tmp_path}/vat_state.parquet")
+    for _ in range(2):
+        assert sorted(map(tuple, vat_state_stream(spark, str(tmp_path), f"{tmp_path}/run").collect())) == want
+
+
 def test_rejects_keep_rows_and_reason(spark):
     from tarifflow.plans import documents as D
     t = dt.datetime(2024, 1, 1)
