@@ -55,11 +55,6 @@ def first_match(c, patterns: list[str]) -> Column:
     return F.coalesce(*[F.regexp_substr(col(c), F.lit(p)) for p in patterns])
 
 
-def contains_cjk(c) -> Column:
-    """True when the cell holds a basic-block Han character; null is false."""
-    return F.coalesce(col(c).rlike(CJK_BASIC), F.lit(False))
-
-
 def strip_cjk(c) -> Column:
     """Remove runs of Han characters; null stays null."""
     return F.regexp_replace(col(c), CJK_ALL, "")

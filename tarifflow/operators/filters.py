@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarifflow.functions import text as T
-
 
 def overflow_rows(df: DataFrame, cols: Sequence[str] = ("over1", "over2")) -> DataFrame:
     """Audit: rows where every overflow column is filled ('' counts)."""
@@ -19,21 +17,11 @@ def overflow_rows(df: DataFrame, cols: Sequence[str] = ("over1", "over2")) -> Da
     return df.filter(cond)
 
 
-def rows_with_script(df: DataFrame, col: str = "agr_rate", pattern: str = T.CJK_BASIC) -> DataFrame:
-    """Audit: rows whose ``col`` contains the script; null is no hit."""
-    return df.filter(F.coalesce(F.col(col).rlike(pattern), F.lit(False)))
-
-
 def prefixed(col: str, prefix: str = "ex") -> Column:
     """``col`` starts with ``prefix`` in any case, untrimmed; null is false."""
     return F.coalesce(F.lower(F.col(col)).startswith(prefix.lower()), F.lit(False))
 
 
-def drop_prefixed(df: DataFrame, col: str = "code_text", prefix: str = "ex") -> DataFrame:
-    """Drop 'ex' sub-lines; a leading space or a null code keeps the row."""
-    return df.filter(~prefixed(col, prefix))
-
-
 def all_empty(cols: Sequence[str]) -> Column:
     """Every cell is null or ''."""
     cond = F.lit(True)
@@ -42,28 +30,6 @@ def all_empty(cols: Sequence[str]) -> Column:
     return cond
 
 
-def drop_empty_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.filter(~all_empty(cols))
-
-
 def has_alnum(cols: Sequence[str]) -> Column:
     """Some cell holds an ASCII letter or digit; nulls contribute nothing."""
     return F.concat_ws("", *[F.col(c) for c in cols]).rlike("[a-zA-Z0-9]")
-
-
-def drop_noise_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.filter(has_alnum(cols))
-
-
-def drop_non_text(df: DataFrame, col: str = "goods", numeric_text: bool = False) -> DataFrame:
-    """Drop rows with no text; with ``numeric_text`` also number-like text."""
-    cond = F.col(col).isNotNull()
-    if numeric_text:
-        cond = cond & F.col(col).try_cast("double").isNull()
-    return df.filter(cond)
-
-
-def valid_ids(df: DataFrame, col: str = "id", min_len: int = 4) -> DataFrame:
-    """Ids that are all digits and at least ``min_len`` long once stripped."""
-    s = T.strip_ws(col)
-    return df.filter(s.rlike("^[0-9]+$") & (F.length(s) >= min_len))

@@ -85,13 +85,6 @@ def take_pages_until(pages: DataFrame, key: str, page: str, stop: Column) -> Dat
                  .drop("__stop"))
 
 
-def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row per key in ``order`` (partially aggregated, skew-safe)."""
-    rec = F.struct(*[F.col(c) for c in df.columns])
-    ordkey = F.struct(*_cols(order))
-    return df.groupBy(*key).agg(F.min_by(rec, ordkey).alias("__r")).select("__r.*")
-
-
 def slice_rows(df: DataFrame, order: Sequence[str], offset: int = 0, count: int = 10,
                out: str = "pos") -> DataFrame:
     """Rows at positions ``offset`` to ``offset + count - 1`` of ``order``;
@@ -110,11 +103,3 @@ def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[str],
     li = renumber(left, left_order, out)
     ri = renumber(right, right_order, out)
     return li.join(ri, out, "full")
-
-
-def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables by column name; absent columns are null, duplicates stay."""
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t, allowMissingColumns=True)
-    return out

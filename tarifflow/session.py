@@ -8,6 +8,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -38,26 +39,23 @@ def build_session(master: str | None = None, app: str = "tarifflow",
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set the runtime-changeable defaults on an existing session."""
     for key, value in DEFAULT_CONF.items():
-        if key in ("spark.ui.enabled",):
-            continue
-        try:
+        if spark.conf.isModifiable(key):
             spark.conf.set(key, value)
-        except Exception:  # static settings cannot change on a running session
-            pass
     return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set (a shared file system); it is only filled
-    in here with a fresh local folder when the session has none, as in local
-    runs and tests.
+    A cluster must name one on storage that all its machines share, or this
+    raises an error; a session on one machine gets a fresh local folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         current = tempfile.mkdtemp(prefix="tarifflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)

@@ -287,21 +287,6 @@ def nearest_ancestor(tag: str) -> Column:
     return F.when(k > 0, F.element_at(F.col("anc"), -k.cast("int")))
 
 
-def has_ancestor(tag: str, id_: str | None = None, cls: str | None = None) -> Column:
-    """Some ancestor matches ``tag``, and ``#id`` / ``.cls`` when given."""
-    def match(sig: Column) -> Column:
-        parts = F.split(sig, r"[#.]")
-        cond = F.element_at(parts, 1) == F.lit(tag)
-        if id_ is not None:
-            cond = cond & (F.regexp_extract(sig, r"#([^.]*)", 1) == F.lit(id_))
-        if cls is not None:
-            cond = cond & F.array_contains(
-                F.slice(F.split(F.regexp_replace(sig, r"^[^.]*", ""), r"\."), 2, 1 << 16),
-                F.lit(cls))
-        return cond
-    return F.exists(F.col("anc_sigs"), match)
-
-
 def shown() -> Column:
     """Inline display resolves to block and nothing above hides it."""
     return (F.col("display") == "block") & ~F.col("hidden")
