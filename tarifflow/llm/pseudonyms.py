@@ -20,7 +20,7 @@ FEMALE = ("Mrs", "Ms", "Miss", "Mme", "Frau", "Señora", "Sra", "Г-жа", "Κυ
 MALE = ("Mr", "Monsieur", "Herr", "Señor", "Sr", "Г-н", "Κύριος")
 #: Patterns by kind; where two fit at one place the first one counts.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![\p{L}\p{N}])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{L}\p{N}]|\.[0-9])",
@@ -28,7 +28,7 @@ PATTERNS = {
     "ssn": r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
     "name": rf"(?<!\p{{L}})(?:{'|'.join(FEMALE + MALE)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
-ANY = "|".join(p.replace(r"\1", r"\1") for p in PATTERNS.values())
+ANY = "|".join(PATTERNS.values())
 #: Consonants and vowels that names are made of, by script.
 SCRIPTS = {r"\p{IsCyrillic}": ("бвгдзклмнпрст", "аеиоу"), r"\p{IsGreek}": ("βγδζθκλμνπρστ", "αειου"), r"\p{L}": ("bdfgklmnprstvz", "aeiou")}
 
