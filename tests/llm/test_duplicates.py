@@ -74,6 +74,26 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert sum(x in passage for x in left) <= 6 and found[5].text == "z"
 
 
+def test_passages_of_short_lines_go_wholly(spark):
+    chance = random.Random(3)
+    line = lambda size: " ".join(f"w{chance.randrange(10_000)}" for _ in range(size))
+    first, second = {}, {}
+    for k in range(40):
+        passage = [line(chance.randint(3, 40)) for _ in range(2)]
+        while sum(len(x.split()) for x in passage) < 50:
+            passage.append(line(chance.randint(3, 40)))
+        own = [[line(9) for _ in range(3)] for _ in range(4)]
+        first[k], second[k + 100] = own[0] + passage + own[1], (own[2] + passage + own[3], own[2] + own[3])
+    rows = [(i, "\n".join(t)) for i, t in first.items()] + [(i, "\n".join(t)) for i, (t, _) in second.items()]
+    rows += [(200, "\n".join(["one line of five words"] * 30)), (201, "\n".join(second[100][0])), (201, "\n".join(["x"] + second[101][0]))]
+    found = {}
+    for r in line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, []).append((r.text, r.removed_chunks))
+    assert all(found[i] == [("\n".join(t), 0)] for i, t in first.items())
+    assert all(found[i] == [("\n".join(t), 1)] for i, (_, t) in second.items())
+    assert found[200][0][0].count("\n") >= 9 and sorted(found[201]) == [("", 1), ("x", 1)]
+
+
 @pytest.mark.parametrize("size", [3, 24])
 def test_vector_links_equal_brute_force(spark, size):
     chance = np.random.default_rng(size)
