@@ -17,6 +17,10 @@ from tarifflow.sources.snapshot import stage
 from tarifflow.sources.tables import read_table
 
 
+#: Near copies share at least so many hundredths of their runs of so many words.
+NEAR_COPY = {"shingle": 5, "percent": 80}
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language; those without any letter go."""
     known = language_id.predict(docs, *language_id.train(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
@@ -31,7 +35,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    first = ngram_join.link_documents(docs).where("component_id = doc_id").select("doc_id")
+    first = ngram_join.link_documents(docs, **NEAR_COPY).where("component_id = doc_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
 
 
