@@ -129,6 +129,29 @@ def test_benchmark_items_and_paraphrases(spark):
     assert decontamination.find_items(frame, asked.where("item_id >= 50")).count() == 0
 
 
+def test_short_items_fill_a_short_passage():
+    chance = np.random.default_rng(2)
+    rows = np.cumsum([0, 5, 0, 16, 17, 33, 200])
+    words = chance.integers(0, 1 << 63, rows[-1]).astype(np.uint64)
+    latent = np.vstack([chance.standard_normal((decontamination.WORDS, 4)), np.zeros(4)])
+    found = decontamination._latent_passages(words, rows, latent)
+    for (row, begins, ends), vectors in zip((decontamination._passages(rows), decontamination._short_passages(rows)), found, strict=True):
+        assert len(row) == len(vectors) and set(row) == {0, 2, 3, 4, 5}
+        for a, b, vector in zip(begins, ends, vectors):
+            assert np.allclose(vector, latent[decontamination._buckets(words[a:b])].sum(axis=0))
+
+
+def test_short_items_are_found_in_either_case(spark):
+    chance = random.Random(6)
+    text = lambda size: ["".join(chance.choices("abcdéfghñj", k=5)) for _ in range(size)]
+    common = text(150)
+    items = [chance.sample(common, 15) for _ in range(100)]
+    docs = [text(k % 16 + 60) + [w.upper() if k % 2 else w for w in item] + text(60) for k, item in enumerate(items)] + [text(60) + chance.sample(common, 40) for _ in range(400)]
+    frame = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(docs)], "doc_id long, text string")
+    asked = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_items(frame, asked).collect()} == {(k, k) for k in range(100)}
+
+
 def test_longest_common_subsequence():
     assert decontamination.common_words([1, 2, 3, 4, 2], [2, 9, 3, 2, 2]) == 3
     assert decontamination.common_words([1, 2], []) == 0
