@@ -34,9 +34,8 @@ CODES = 64
 #: Vectors in a block.
 BLOCK = 2048
 #: A cell is searched if its border is nearer than this share of the linking
-#: distance. 1 finds every link; a link is hardly ever at right angles to a
-#: border, so half of that misses next to none in many dimensions.
-MARGIN = 0.5
+#: distance. 1 finds every link.
+MARGIN = 1.0
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def test_vector_links_equal_brute_force(spark, size):
     centres = chance.standard_normal((40, size))
     rows = [(k + 10, (centres[k % 40] + chance.standard_normal(size) * chance.choice([0, 0.02, 0.2])).tolist()) for k in range(400)]
     odd = [(1, None), (2, [0.0] * size), (3, [float("nan")] * size), (4, [None] * size), (5, []), (6, [1.0] * (size + 1))]
-    found = {r.vec_id: r for r in vector_dedup.link_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), margin=1.0).collect()}
+    found = {r.vec_id: r for r in vector_dedup.link_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")).collect()}
     units = np.array([v for _, v in rows])
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     near = units @ units.T >= 0.95
