@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -45,6 +46,7 @@ class ByteEncoder(PretokenEncoder):
         self.spelling = np.array([b""] * (max(vocabulary.values()) + 1), object)
         for piece, k in vocabulary.items():
             self.spelling[k] = bytes(letters.get(c, 0) for c in piece)
+        self.lengths = np.array([len(s) for s in self.spelling])
 
 
 class PieceEncoder(PretokenEncoder):
@@ -57,6 +59,7 @@ class PieceEncoder(PretokenEncoder):
         if any("▁" in p.lstrip("▁") for p in pieces) or "".join(self.model.encode("a  ﬁ ", out_type=str)) != "▁a▁▁ﬁ▁":
             raise ValueError("a model that neither normalizes texts nor joins words is needed")
         self.spelling = np.array([bytes([int(p[1:-1], 16)]) if self.model.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)], object)
+        self.lengths = np.array([len(s) for s in self.spelling])
 
     def merge(self, pretokens: list[str]) -> list[list[int]]:
         # The model puts a blank before what it encodes, unless that is nothing.
@@ -102,15 +105,8 @@ def meeting_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.n
     return tuple(np.concatenate([np.zeros(0, np.int64), *part]).astype(np.int64) for part in (zip(*found) if found else ((), ())))
 
 
-def align(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
-    """The groups of each row of ``docs`` (``doc_id``, ``text``; other columns go).
-
-    ``a_ids`` and ``b_ids`` hold all token ids of the text after one blank, by
-    the byte-level BPE file and by the sentencepiece model; ``a_sizes`` and
-    ``b_sizes`` say how many of them each group has. All are little-endian
-    unsigned 32-bit numbers. A text that is null or empty, or that either
-    tokenizer doesn't spell byte by byte, has no tokens.
-    """
+def _aligner(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Callable:
+    """Turns batches of ``doc_id`` and ``text`` (with its blank) into small batches of groups."""
     with open(piece_model, "rb") as file:
         files = docs.sparkSession.sparkContext.broadcast((definition_of(byte_tokenizer), file.read()))
 
@@ -123,15 +119,30 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
                     raw, (a, a_rows), (b, b_rows) = chunk.data.tobytes(), first.encode(chunk), second.encode(chunk)
                     for k in np.flatnonzero(np.diff(chunk.offsets)):
                         mine = a[a_rows[k]:a_rows[k + 1]], b[b_rows[k]:b_rows[k + 1]]
-                        spelled = [coder.spelling[ids].tolist() for coder, ids in zip((first, second), mine)]
-                        if all(b"".join(s) == raw[chunk.offsets[k]:chunk.offsets[k + 1]] for s in spelled):
-                            ends = meeting_ends(*[np.cumsum(np.fromiter(map(len, s), np.int64, len(s))) for s in spelled])
+                        text = raw[chunk.offsets[k]:chunk.offsets[k + 1]]
+                        if all(b"".join(coder.spelling[ids].tolist()) == text for coder, ids in zip((first, second), mine)):
+                            ends = meeting_ends(*[np.cumsum(coder.lengths[ids]) for coder, ids in zip((first, second), mine)])
                             rows[k] = [x.astype("<u4").tobytes() for x in (*mine, *[np.diff(e, prepend=-1) for e in ends])]
                 ids = batch.column("doc_id").slice(chunk.first, chunk.last - chunk.first)
                 yield pa.RecordBatch.from_arrays([ids, *[pa.array(c, pa.binary()) for c in zip(*rows)]], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
-    text = F.when(F.col("text") != "", F.concat(F.lit(" "), "text"))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(encode, GROUPS)
+    return encode
+
+
+def _with_blank(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).alias("text"))
+
+
+def align(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
+    """The groups of each row of ``docs`` (``doc_id``, ``text``; other columns go).
+
+    ``a_ids`` and ``b_ids`` hold all token ids of the text after one blank, by
+    the byte-level BPE file and by the sentencepiece model; ``a_sizes`` and
+    ``b_sizes`` say how many of them each group has. All are little-endian
+    unsigned 32-bit numbers. A text that is null or empty, or that either
+    tokenizer doesn't spell byte by byte, has no tokens.
+    """
+    return _with_blank(docs).mapInArrow(_aligner(docs, byte_tokenizer, piece_model), GROUPS)
 
 
 def linked_pairs(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,23 +177,24 @@ def _written(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndar
     return "".join(names.tolist())[:-1]
 
 
-def describe(groups: DataFrame) -> DataFrame:
-    """Numbers of tokens, groups and links of each row of :func:`align`, a
-    digest of its groups, and its linked id pairs with their numbers."""
+def describe(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
+    """Numbers of tokens, groups and links of each row that :func:`align` gives,
+    a digest of its groups, and its linked id pairs with their numbers."""
+    groups = _aligner(docs, byte_tokenizer, piece_model)
+
     def count(batches):
-        for batch in batches:
+        for batch in groups(batches):
             rows = []
             for packed in zip(*[batch.column(c).to_pylist() for c in ("a_ids", "b_ids", "a_sizes", "b_sizes")]):
                 a, b, a_sizes, b_sizes = (np.frombuffer(x, "<u4").astype(np.int64) for x in packed)
                 pairs, times = linked_pairs(a, b, a_sizes, b_sizes)
                 digest = hashlib.sha256(_written(a, b, a_sizes, b_sizes).encode()).hexdigest() if len(a) else ""
                 rows.append((len(a), len(b), len(a_sizes), int(times.sum()), digest, pairs, times))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 2)] if rows else []
-            if columns:
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
+            kinds = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 2
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]], names)
 
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]
-    return groups.mapInArrow(count, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<long>")
+    return _with_blank(docs).mapInArrow(count, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<long>")
 
 
 def pair_counts(linked: DataFrame) -> DataFrame:
@@ -194,11 +206,11 @@ def pair_counts(linked: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("n") == F.max("n").over(of_a))
 
 
-def score_links(groups: DataFrame) -> DataFrame:
+def score_links(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
     """The figures of :func:`describe` for each row, with ``n_best``, the links
     whose id pair is its A id's most frequent one, and ``count_sum``, the counts
     of all links' pairs together. Rows with the same ``doc_id`` count each for itself."""
-    linked = stage(describe(groups).withColumn("row", F.monotonically_increasing_id()), "token_links")
+    linked = stage(describe(docs, byte_tokenizer, piece_model).withColumn("row", F.monotonically_increasing_id()), "token_links")
     counts = stage(pair_counts(linked), "token_pair_counts")
     if counts.count() <= SENT_PAIRS:
         counts = F.broadcast(counts)
@@ -212,4 +224,4 @@ def align_documents(spark: SparkSession, root: str) -> DataFrame:
     """How the 50k byte-level and the 32k piece vocabulary in ``$TOKENIZER_DIR``
     stand to each other in every document."""
     folder = os.environ["TOKENIZER_DIR"]
-    return score_links(align(read_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")))
+    return score_links(read_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))

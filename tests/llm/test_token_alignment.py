@@ -73,12 +73,14 @@ def test_every_link(spark, files):
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(120)]
     texts += [None, "", " ", "a", "a", "▁word", "the thing " * 300, "x" * 5000, "=-" * 3000, "\x00", "  two"]
     frame = spark.createDataFrame([(k, text, "other") for k, text in enumerate(texts)], SCHEMA)
-    found = token_alignment.score_links(token_alignment.align(frame, *files)).collect()
+    found = token_alignment.score_links(frame, *files).collect()
     assert sorted(map(tuple, found)) == list(expected(texts, files))
+    groups = {r.doc_id: r for r in token_alignment.align(frame, *files).collect()}
+    assert all(len(groups[r.doc_id].a_ids) == 4 * r.n_a and len(groups[r.doc_id].b_sizes) == 4 * r.n_groups for r in found)
 
 
 def test_repeated_ids_and_no_rows(spark, files):
     twice = spark.createDataFrame([(1, "one text", None), (1, "one text", None), (None, "one text", None)], SCHEMA)
-    found = token_alignment.score_links(token_alignment.align(twice, *files)).collect()
+    found = token_alignment.score_links(twice, *files).collect()
     assert len(found) == 3 and {r.count_sum for r in found} == {3 * found[0].n_links}
-    assert token_alignment.score_links(token_alignment.align(twice.limit(0), *files)).count() == 0
+    assert token_alignment.score_links(twice.limit(0), *files).count() == 0
