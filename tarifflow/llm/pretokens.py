@@ -43,7 +43,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 @cache
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """Code point that stands for each byte in the vocabulary: the byte's own
     where it is printable, else the next free one from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -119,7 +119,7 @@ class PretokenEncoder:
 
     def merge(self, pretokens: list[str]) -> list[list[int]]:
         """Ids of each pre-token."""
-        letters, tokenize = _byte_letters(), self.tokenizer.model.tokenize
+        letters, tokenize = byte_letters(), self.tokenizer.model.tokenize
         return [[t.id for t in tokenize(p.encode().decode("latin-1").translate(letters))] for p in pretokens]
 
     def whole_rows(self, chunk: Chunk) -> dict[int, list[int]]:

@@ -11,20 +11,23 @@ counts of linked id pairs move between machines.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
 from collections.abc import Callable
 from functools import cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 
 from tarifflow.llm.arrays import Chunk, span_hashes, text_chunks
-from tarifflow.llm.pretokens import PretokenEncoder, Pretokens, _byte_letters, definition_of
+from tarifflow.llm.pretokens import REMEMBERED, WHITE_SPACE, Pretokens, byte_letters, definition_of
 from tarifflow.sources.snapshot import stage
 from tarifflow.sources.tables import read_table
 
@@ -35,46 +38,88 @@ SENT_PAIRS = 2_000_000
 GROUPS = "doc_id long, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
 
 
-class ByteEncoder(PretokenEncoder):
-    """A byte-level BPE tokenizer to which its special strings are ordinary text."""
+def split_words(chunk: Chunk) -> Pretokens:
+    """The chunk's texts cut before each blank that doesn't follow white space.
+    Neither tokenizer has a token that goes over such a place."""
+    points, begins = chunk.characters()
+    blanks = np.flatnonzero(points == 32)
+    first = np.zeros(len(points), bool)
+    first[blanks[~np.isin(points[blanks - 1], WHITE_SPACE)]] = True
+    first[begins[:-1][np.diff(begins) > 0]] = True
+    starts = np.flatnonzero(first)
+    ends = np.append(starts[1:], len(points))
+    hashes, at, which = np.unique(span_hashes(points.astype(np.uint64) + np.uint64(1), starts, ends), return_index=True, return_inverse=True)
+    return Pretokens(hashes, which, np.searchsorted(starts, begins), points, starts[at], ends[at])
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self.specials = []
-        letters = {chr(letter): byte for byte, letter in ({b: b for b in range(256)} | _byte_letters()).items()}
-        vocabulary = json.loads(definition)["model"]["vocab"]
-        self.spelling = np.array([b""] * (max(vocabulary.values()) + 1), object)
-        for piece, k in vocabulary.items():
-            self.spelling[k] = bytes(letters.get(c, 0) for c in piece)
-        self.lengths = np.array([len(s) for s in self.spelling])
 
+class ByteVocabulary:
+    """A byte-level BPE tokenizer to which its special strings are ordinary text.
+
+    Its merges come in the order of their ids, so the ids themselves rank them.
+    """
+
+    #: How the tokenizer splits texts before it merges.
+    SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-class PieceEncoder(PretokenEncoder):
-    """A sentencepiece model that keeps texts as they are. None of its pieces
-    goes on after a word's end, so each word with the blanks before it is encoded once."""
+    def __init__(self, definition: str):
+        settings = json.loads(definition)
+        model, kind = settings["model"], settings.get("pre_tokenizer") or {}
+        specials = {t["content"] for t in settings["added_tokens"]}
+        ids = {piece: k for piece, k in model["vocab"].items() if piece not in specials}
+        merged = [ids["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if (model["type"], kind.get("type"), kind.get("add_prefix_space"), settings.get("normalizer")) != ("BPE", "ByteLevel", False, None) or merged != sorted(merged):
+            raise ValueError("a byte-level BPE tokenizer without normalizer and prefix space, with merges in order, is needed")
+        letters = {chr(letter): byte for byte, letter in ({b: b for b in range(256)} | byte_letters()).items()}
+        self.spelling = np.array([b""] * (max(ids.values()) + 1), object)
+        for piece, k in ids.items():
+            self.spelling[k] = bytes(letters[c] for c in piece)
+        self.encoding = Encoding("bytes", pat_str=self.SPLIT, mergeable_ranks={self.spelling[k]: k for k in ids.values()}, special_tokens={})
+
+    def encode(self, words: list[str]) -> list[list[int]]:
+        return [self.encoding.encode_ordinary(word) for word in words]
+
+
+class PieceVocabulary:
+    """A sentencepiece model that keeps texts as they are and has no piece with a
+    blank after another character."""
 
     def __init__(self, model: bytes):
-        self.model, self.ids = SentencePieceProcessor(model_proto=model), {}
+        self.model = SentencePieceProcessor(model_proto=model)
         pieces = self.model.id_to_piece(list(range(self.model.get_piece_size())))
         if any("▁" in p.lstrip("▁") for p in pieces) or "".join(self.model.encode("a  ﬁ ", out_type=str)) != "▁a▁▁ﬁ▁":
             raise ValueError("a model that neither normalizes texts nor joins words is needed")
         self.spelling = np.array([bytes([int(p[1:-1], 16)]) if self.model.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)], object)
-        self.lengths = np.array([len(s) for s in self.spelling])
 
-    def merge(self, pretokens: list[str]) -> list[list[int]]:
+    def encode(self, words: list[str]) -> list[list[int]]:
         # The model puts a blank before what it encodes, unless that is nothing.
         blank = [self.model.piece_to_id("▁")]
-        return [ids or blank for ids in self.model.encode([p[1:] for p in pretokens], num_threads=1)]
-
-    def pretokens(self, chunk: Chunk) -> Pretokens:
-        points, begins = chunk.characters()
-        first = points == 32
-        first[1:] &= points[:-1] != 32
-        first[begins[:-1][np.diff(begins) > 0]] = True
-        starts = np.flatnonzero(first)
-        ends = np.append(starts[1:], len(points))
-        hashes, at, which = np.unique(span_hashes(points.astype(np.uint64) + np.uint64(1), starts, ends), return_index=True, return_inverse=True)
-        return Pretokens(hashes, which, np.searchsorted(starts, begins), points, starts[at], ends[at])
+        return [ids or blank for ids in self.model.encode([word[1:] for word in words], num_threads=1)]
+
+
+class WordCache:
+    """Token ids of texts by both vocabularies; each distinct word is encoded once."""
+
+    def __init__(self, definition: str, model: bytes):
+        self.vocabularies = ByteVocabulary(definition), PieceVocabulary(model)
+        self.lengths = [np.array([len(s) for s in v.spelling]) for v in self.vocabularies]
+        self.known: dict[int, tuple[bytes, bytes]] = {}
+
+    def encode(self, words: Pretokens) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vocabulary the ids of all rows one after the other, and where each row begins."""
+        keys = words.hashes.tolist()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [k for k, h in enumerate(keys) if h not in self.known]
+        if new:
+            texts = words.texts(np.array(new))
+            self.known.update(zip([keys[k] for k in new], zip(*[[pack(f"<{len(ids)}I", *ids) for ids in v.encode(texts)] for v in self.vocabularies])))
+        found = []
+        for pieces in zip(*[self.known[h] for h in keys]):
+            lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+            flat, begins = np.frombuffer(b"".join(pieces), np.uint32), np.cumsum(lengths) - lengths
+            before = np.concatenate(([0], np.cumsum(lengths[words.which])))
+            found.append((flat[np.repeat(begins[words.which] - before[:-1], lengths[words.which]) + np.arange(before[-1])], before[words.rows]))
+        return found
 
 
 def cuts(a: np.ndarray, b: np.ndarray, piece: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,20 +156,25 @@ def _aligner(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Callable
         files = docs.sparkSession.sparkContext.broadcast((definition_of(byte_tokenizer), file.read()))
 
     def encode(batches):
-        first, second = ByteEncoder(files.value[0]), PieceEncoder(files.value[1])
-        for batch in batches:
-            for chunk in text_chunks(batch.column("text")):
-                rows = [[b""] * 4 for _ in range(chunk.first, chunk.last)]
-                if len(chunk.data):
-                    raw, (a, a_rows), (b, b_rows) = chunk.data.tobytes(), first.encode(chunk), second.encode(chunk)
-                    for k in np.flatnonzero(np.diff(chunk.offsets)):
-                        mine = a[a_rows[k]:a_rows[k + 1]], b[b_rows[k]:b_rows[k + 1]]
-                        text = raw[chunk.offsets[k]:chunk.offsets[k + 1]]
-                        if all(b"".join(coder.spelling[ids].tolist()) == text for coder, ids in zip((first, second), mine)):
-                            ends = meeting_ends(*[np.cumsum(coder.lengths[ids]) for coder, ids in zip((first, second), mine)])
-                            rows[k] = [x.astype("<u4").tobytes() for x in (*mine, *[np.diff(e, prepend=-1) for e in ends])]
-                ids = batch.column("doc_id").slice(chunk.first, chunk.last - chunk.first)
-                yield pa.RecordBatch.from_arrays([ids, *[pa.array(c, pa.binary()) for c in zip(*rows)]], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+        known = WordCache(*files.value)
+        # Many small lists and no cycles: looking for cycles takes a tenth of the time.
+        gc.disable()
+        try:
+            for batch in batches:
+                for chunk in text_chunks(batch.column("text")):
+                    rows = [[b""] * 4 for _ in range(chunk.first, chunk.last)]
+                    if len(chunk.data):
+                        raw, ((a, a_rows), (b, b_rows)) = chunk.data.tobytes(), known.encode(split_words(chunk))
+                        for k in np.flatnonzero(np.diff(chunk.offsets)):
+                            mine = a[a_rows[k]:a_rows[k + 1]], b[b_rows[k]:b_rows[k + 1]]
+                            text = raw[chunk.offsets[k]:chunk.offsets[k + 1]]
+                            if all(b"".join(v.spelling[ids].tolist()) == text for v, ids in zip(known.vocabularies, mine)):
+                                ends = meeting_ends(*[np.cumsum(lengths[ids]) for lengths, ids in zip(known.lengths, mine)])
+                                rows[k] = [x.astype("<u4").tobytes() for x in (*mine, *[np.diff(e, prepend=-1) for e in ends])]
+                    ids = batch.column("doc_id").slice(chunk.first, chunk.last - chunk.first)
+                    yield pa.RecordBatch.from_arrays([ids, *[pa.array(c, pa.binary()) for c in zip(*rows)]], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+        finally:
+            gc.enable()
 
     return encode
 
@@ -148,17 +198,22 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
 def linked_pairs(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct id pairs (A's id in the upper 32 bits) that share a group, and
     how many pairs of tokens each stands for."""
-    groups = np.arange(len(a_sizes))
+    single = (a_sizes == 1) & (b_sizes == 1)
+    a_alone, b_alone = np.repeat(single, a_sizes), np.repeat(single, b_sizes)
+    groups = np.flatnonzero(~single)
     # An id that a group repeats counts once there, with its number, so that a
     # large group doesn't grow into all pairs of its tokens.
-    (a, a_times), (b, b_times) = (np.unique(np.repeat(groups, sizes) << 32 | ids, return_counts=True) for ids, sizes in ((a, a_sizes), (b, b_sizes)))
-    begins = np.searchsorted(b >> 32, np.append(groups, len(groups)))
-    partners = np.diff(begins)[a >> 32]
-    left = np.repeat(np.arange(len(a)), partners)
-    right = np.arange(len(left)) + np.repeat(begins[a >> 32] - np.cumsum(partners) + partners, partners)
-    pairs, which = np.unique((a[left] & 0xFFFFFFFF) << 32 | b[right] & 0xFFFFFFFF, return_inverse=True)
+    (a_ids, a_times), (b_ids, b_times) = (
+        np.unique(np.repeat(np.arange(len(groups)), sizes[groups]) << 32 | ids[~alone], return_counts=True)
+        for ids, sizes, alone in ((a, a_sizes, a_alone), (b, b_sizes, b_alone)))
+    begins = np.searchsorted(b_ids >> 32, np.arange(len(groups) + 1))
+    partners = np.diff(begins)[a_ids >> 32]
+    left = np.repeat(np.arange(len(a_ids)), partners)
+    right = np.arange(len(left)) + np.repeat(begins[a_ids >> 32] - np.cumsum(partners) + partners, partners)
+    linked = np.concatenate((a[a_alone] << 32 | b[b_alone], (a_ids[left] & 0xFFFFFFFF) << 32 | b_ids[right] & 0xFFFFFFFF))
+    pairs, which = np.unique(linked, return_inverse=True)
     times = np.zeros(len(pairs), np.int64)
-    np.add.at(times, which, a_times[left] * b_times[right])
+    np.add.at(times, which, np.concatenate((np.ones(a_alone.sum(), np.int64), a_times[left] * b_times[right])))
     return pairs, times
 
 
