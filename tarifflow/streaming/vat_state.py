@@ -84,24 +84,19 @@ def response_events(pages: DataFrame) -> DataFrame:
 
 def fold(saved: DataFrame, events: DataFrame) -> DataFrame:
     """State from saved rows and response events (see the module docstring)."""
-    hits = (events.filter(F.col("kind") == "hit")
-                  .groupBy("tax_id")
-                  .agg(F.max_by("query_id", F.struct("at", "id")).alias("hit_query")))
-    res = (events.filter(F.col("kind") == "result").dropDuplicates(["tax_id", "id", "status"])
-                 .join(hits, "tax_id", "left")
-                 .select("tax_id", F.coalesce("query_id", "hit_query").alias("query_id"), "vat_rate", "status",
-                         F.struct(F.lit(1).alias("new"), F.lit(None).cast("long").alias("seq"),
-                                  F.col("at"), F.col("id")).alias("order")))
-    old = saved.select("tax_id", "query_id", "vat_rate", "status",
-                       F.struct(F.lit(0).alias("new"), F.col("seq").cast("long").alias("seq"),
-                                F.lit(None).cast("timestamp").alias("at"),
-                                F.lit(None).cast("long").alias("id")).alias("order"))
-    both = old.unionByName(res)
-    rec = F.struct("query_id", "vat_rate", "status")
-    best = both.groupBy("tax_id").agg(F.max_by(rec, F.struct((F.col("status") == "ok").alias("ok"),
-                                                             F.col("order"))).alias("r"))
-    return best.select("tax_id", "r.query_id",
-                       F.when(F.col("r.status") == "ok", F.col("r.vat_rate")).alias("vat_rate"), "r.status")
+    res = events.filter(F.col("kind") == "result").select(
+        "tax_id", "vat_rate", "status", F.struct(F.lit(1).alias("new"), F.lit(None).cast("long").alias("seq"), "at", "id").alias("order"))
+    old = saved.select("tax_id", "vat_rate", "status", F.struct(
+        F.lit(0).alias("new"), F.col("seq").cast("long").alias("seq"), F.lit(None).cast("timestamp").alias("at"),
+        F.lit(None).cast("long").alias("id")).alias("order"))
+    best = old.unionByName(res).groupBy("tax_id").agg(
+        F.max_by(F.struct("vat_rate", "status"), F.struct((F.col("status") == "ok").alias("ok"), "order")).alias("r"))
+    # Which query found a tax id is apart from which result decides its rate.
+    hits = events.filter(F.col("kind") == "hit").groupBy("tax_id").agg(F.max_by("query_id", F.struct("at", "id")).alias("hit_query"))
+    queries = saved.groupBy("tax_id").agg(F.max_by("query_id", "seq").alias("saved_query"))
+    return (best.join(hits, "tax_id", "left").join(queries, "tax_id", "left")
+                .select("tax_id", F.coalesce("hit_query", "saved_query").alias("query_id"),
+                        F.when(F.col("r.status") == "ok", F.col("r.vat_rate")).alias("vat_rate"), "r.status"))
 
 
 def compact(events: DataFrame) -> DataFrame:
