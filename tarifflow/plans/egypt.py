@@ -193,20 +193,24 @@ def render_outcomes(df: DataFrame, fields: list[str], status: str = "status") ->
          if c in fields else F.col(c)).alias(c) for c in df.columns])
 
 
-def egypt_schedule(spark: SparkSession, root: str) -> DataFrame:
-    """Listed items per chapter with fees, VAT and agreements; the 6-digit
-    record is used unless it lacks VAT. Exports an all-quoted CSV."""
-    pages = _pages(spark, root)
+def schedule_rows(pages: DataFrame) -> DataFrame:
+    """Listed items per chapter with fees, VAT and agreements, kept as a stage table."""
     listing = schedule_listing(pages).select("chapter", "page", "row_no", "item")
     names = FIELDS + ["agreements"]
     # Records are read twice (as prefix and as full-code record): write the
     # narrow table once instead of extracting the pages twice.
     records = snapshot.stage(detail_records(pages, True), "egypt_detail_records")
     chosen = choose_records(listing, records, names, names)
-    out = snapshot.stage(chosen.select("chapter", "page", "row_no", "item", *names,
-                                       F.when(F.col("source").isNotNull(), "ok").otherwise("error")
-                                       .alias("status")), "egypt_schedule")
-    export = render_outcomes(out.withColumn("item", C.protect_code("item")), names)
+    return snapshot.stage(chosen.select("chapter", "page", "row_no", "item", *names,
+                                        F.when(F.col("source").isNotNull(), "ok").otherwise("error")
+                                        .alias("status")), "egypt_schedule")
+
+
+def egypt_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Listed items per chapter with fees, VAT and agreements; the 6-digit
+    record is used unless it lacks VAT. Exports an all-quoted CSV."""
+    out = schedule_rows(_pages(spark, root))
+    export = render_outcomes(out.withColumn("item", C.protect_code("item")), FIELDS + ["agreements"])
     csv_io.write_table_csv(export, work_dir(spark, "egypt-schedule"), "quote_all")
     return out
 

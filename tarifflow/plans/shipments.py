@@ -68,11 +68,10 @@ def price_shipments(spark: SparkSession, root: str) -> DataFrame:
                   F.sum(F.col("value") * F.col("rate") / 100).alias("duty")))
 
 
-def duty_reclaim_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Shipped lines whose paid duty (the line's tax rate) exceeds the duty
-    owed at the schedule rate of its part's code, with the amount to reclaim."""
+def reclaim_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Shipped lines on which more duty was paid than owed, with their ship date."""
     li = tables.read_table(spark, root, "lineitem").select(
-        "l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice", "l_tax")
+        "l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice", "l_tax", "l_shipdate")
     rates = part_rates(tables.read_table(spark, root, "part")).select(
         F.col("p_partkey").alias("l_partkey"), F.col("code").alias("hs_code"), F.col("rate").alias("rate_owed"))
     j = li.join(rates, "l_partkey", "inner")
@@ -80,10 +79,32 @@ def duty_reclaim_candidates(spark: SparkSession, root: str) -> DataFrame:
     owed = F.col("l_extendedprice") * F.col("rate_owed") / 100
     return (j.select("l_orderkey", "l_linenumber", "l_partkey", "hs_code",
                      (F.col("l_tax") * 100).alias("rate_paid"), "rate_owed",
-                     paid.alias("paid"), owed.alias("owed"), (paid - owed).alias("reclaim"))
+                     paid.alias("paid"), owed.alias("owed"), (paid - owed).alias("reclaim"), "l_shipdate")
              .filter(F.col("reclaim") > 1e-9))
 
 
+def duty_reclaim_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Shipped lines whose paid duty (the line's tax rate) exceeds the duty
+    owed at the schedule rate of its part's code, with the amount to reclaim."""
+    return reclaim_claims(spark, root).drop("l_shipdate")
+
+
+def client_reclaim_statement(spark: SparkSession, root: str) -> DataFrame:
+    """What each client can claim back per shipping year, and on how many orders.
+
+    Claims are summed per order and year first, so that the joins carry a row
+    per order. Claims whose order or client is unknown are reported under null.
+    """
+    sums = lambda kind: [kind("lines").cast("long").alias("lines"), *[kind(c).alias(c) for c in ("paid", "owed", "reclaim")]]
+    per_order = (reclaim_claims(spark, root).withColumns({"year": F.year("l_shipdate"), "lines": F.lit(1)})
+                 .groupBy("l_orderkey", "year").agg(*sums(F.sum)))
+    orders = tables.read_table(spark, root, "orders").groupBy(F.col("o_orderkey").alias("l_orderkey")).agg(F.min("o_custkey").alias("client"))
+    clients = tables.read_table(spark, root, "customer").groupBy(F.col("c_custkey").alias("client")).agg(F.min("c_name").alias("name"))
+    per_client = (per_order.join(orders, "l_orderkey", "left").groupBy("client", "year")
+                  .agg(F.countDistinct("l_orderkey").alias("orders"), *sums(F.sum)))
+    return per_client.join(clients, "client", "left").select("client", "year", "name", "orders", "lines", "paid", "owed", "reclaim")
+
+
 PRICE_SHIPMENTS_SQL = """
 WITH p AS (
   SELECT p_partkey AS k, p_partkey // 4 AS g, p_size,
@@ -102,3 +123,25 @@ SELECT r.sub AS subheading, count(*) AS lines, sum(l_extendedprice) AS value,
 FROM lineitem JOIN r ON r.k = lineitem.l_partkey
 GROUP BY r.sub
 """
+
+CLIENT_RECLAIM_STATEMENT_SQL = """
+WITH p AS (
+  SELECT p_partkey AS k, p_partkey // 4 AS g, p_size,
+    lpad(CAST((p_partkey // 4) % 97 + 1 AS VARCHAR), 2, '0') ||
+    lpad(CAST(((p_partkey // 4) // 97) % 99 + 1 AS VARCHAR), 2, '0') ||
+    lpad(CAST(((p_partkey // 4) % 9 + 1) * 10 AS VARCHAR), 2, '0') ||
+    lpad(CAST(((p_partkey % 4) // 2) * 10 AS VARCHAR), 2, '0') ||
+    lpad(CAST((p_partkey % 2) * 90 AS VARCHAR), 2, '0') AS code
+  FROM part),
+six AS (SELECT substr(code, 1, 6) AS sub, min((g % 3) * 5) AS r6 FROM p GROUP BY 1),
+ten AS (SELECT code, min(p_size % 20) AS r10 FROM p WHERE k % 5 = 0 GROUP BY 1),
+r AS (SELECT p.k, coalesce(ten.r10, six.r6) AS rate
+      FROM p LEFT JOIN ten USING (code) LEFT JOIN six ON six.sub = substr(p.code, 1, 6)),
+c AS (SELECT l_orderkey, year(l_shipdate) AS year, l_extendedprice * l_tax AS paid,
+             l_extendedprice * r.rate / 100 AS owed
+      FROM lineitem JOIN r ON r.k = l_partkey)
+SELECT o_custkey AS client, year::INTEGER AS year, c_name AS name, count(DISTINCT l_orderkey) AS orders,
+       count(*) AS lines, sum(paid) AS paid, sum(owed) AS owed, sum(paid - owed) AS reclaim
+FROM c LEFT JOIN orders ON o_orderkey = l_orderkey LEFT JOIN customer ON c_custkey = o_custkey
+WHERE paid - owed > 1e-9 GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("fetched_pages", "pdf_words", "pdf_rulings", "cn_stacked_rows", "vat_state",
-          "requested_codes", "section_files", "part", "lineitem", "orders", "nation")
+          "requested_codes", "section_files", "part", "lineitem", "orders", "nation", "customer")
 
 
 def data_root(sf: str = "sf0.01") -> str:
