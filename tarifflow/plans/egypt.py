@@ -258,25 +258,39 @@ def pivot_taxes(spark: SparkSession, root: str) -> DataFrame:
     return piv.select("url", "code", "basic", "efta", "vat")
 
 
-def egypt_taxes(spark: SparkSession, root: str) -> DataFrame:
-    """Rates and a status per requested 10-digit code; the result is saved
-    as a new table version."""
-    pages = _pages(spark, root)
-    codes = (tables.requested_codes(spark, root).filter(F.col("job") == "eg_tax")
-             .select(T.strip_ws("code").alias("hs_code"))
-             .filter(F.col("hs_code").rlike("^[0-9]{10}$")).distinct()
-             .withColumn("url", fill_template(EG_TAX_URL, code=F.col("hs_code"))))
+def code_taxes(codes: DataFrame, pages: DataFrame) -> DataFrame:
+    """Rates and a status for each code (``hs_code``, ``url``) from its response."""
     latest = documents.latest_fetches(pages, "eg_tax").select("url", "usable")
     piv = extract.pivot_tax_items(response_items(pages), AR_VAT, AR_IMPORT, AR_EFTA).drop("fetch_id")
     j = codes.join(latest, "url", "left").join(piv, "url", "left")
     ok = F.coalesce(F.col("usable"), F.lit(False))
     content = F.col("code").isNotNull() | F.col("description").isNotNull() | F.coalesce(F.col("has_items"), F.lit(False))
     status = F.when(~ok, "error").when(content, "ok").otherwise("not_found")
-    out = j.select("hs_code",
-                   F.when(ok, F.col("description")).alias("description"),
-                   F.when(ok, F.col("basic")).alias("import_tax_basic"),
-                   F.when(ok, F.col("efta")).alias("import_tax_efta"),
-                   F.when(ok, F.col("vat")).alias("vat"),
-                   status.alias("status"))
-    _, saved = state.write_version(out, work_dir(spark, "egypt-taxes"))
-    return saved
+    return j.select("hs_code",
+                    F.when(ok, F.col("description")).alias("description"),
+                    F.when(ok, F.col("basic")).alias("import_tax_basic"),
+                    F.when(ok, F.col("efta")).alias("import_tax_efta"),
+                    F.when(ok, F.col("vat")).alias("vat"),
+                    status.alias("status"))
+
+
+def egypt_taxes(spark: SparkSession, root: str, folder: str | None = None, batches: int = 4) -> DataFrame:
+    """Rates and a status per requested 10-digit code.
+
+    Codes are looked up in batches, and each finished one is a version of the
+    table in ``folder``. A run that was stopped goes on there with the batches
+    that are missing, so their number has to stay the same; new requests need a
+    new folder.
+    """
+    folder = folder or work_dir(spark, "egypt-taxes")
+    codes = (tables.requested_codes(spark, root).filter(F.col("job") == "eg_tax")
+             .select(T.strip_ws("code").alias("hs_code"))
+             .filter(F.col("hs_code").rlike("^[0-9]{10}$")).distinct()
+             .withColumn("url", fill_template(EG_TAX_URL, code=F.col("hs_code"))))
+    done = state.versions(spark, folder)
+    for batch in range(batches):
+        if batch not in done:
+            mine = F.pmod(F.xxhash64("url"), F.lit(batches)) == batch
+            taxes = code_taxes(codes.filter(mine), _pages(spark, root).filter(mine))
+            taxes.write.mode("overwrite").parquet(state.version_path(folder, batch))
+    return spark.read.parquet(*[state.version_path(folder, batch) for batch in range(batches)])

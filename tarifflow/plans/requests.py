@@ -68,8 +68,13 @@ def manifest_by_key(spark: SparkSession, root: str, job: str = "eg_tax",
 
 
 def attach(requests: DataFrame, pages: DataFrame, source: str | None = None) -> DataFrame:
-    """Each request with its url's latest fetch: ok, error, or missing."""
-    latest = documents.latest_fetches(pages, source).select(
+    """Each request with its url's latest fetch: ok, error, or missing.
+
+    Only fetches of requested urls are compared, and whether they have a body
+    is settled before, so that no body moves."""
+    marked = pages.withColumn("body", F.when(F.col("body").isNotNull(), F.lit("")))
+    asked = marked.join(requests.select("url").distinct(), "url", "left_semi")
+    latest = documents.latest_fetches(asked, source).select(
         "url", "fetch_id", "http_status", "usable")
     joined = requests.join(latest, "url", "left")
     status = (F.when(F.col("fetch_id").isNull(), "missing")

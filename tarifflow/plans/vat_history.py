@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarifflow.functions.html import url_param
 from tarifflow.operators import extract
 from tarifflow.plans.china_vat import DETAIL_PREFIX
-from tarifflow.sources import documents, markup, tables
+from tarifflow.sources import documents, markup, snapshot, tables
 
 
 def collapse_runs(rows: DataFrame, *group: str) -> DataFrame:
@@ -37,6 +37,7 @@ def vat_rate_history(spark: SparkSession, root: str) -> DataFrame:
     repeated ones too. Failed fetches and empty cells start and end nothing."""
     details = tables.fetched_pages(spark, root).filter(
         (F.col("source") == "cn_detail") & documents.usable_flag() & F.col("url").startswith(f"{DETAIL_PREFIX}k"))
-    cells = extract.detail_cells(markup.html_elements(documents.spread(details.select("fetch_id", "url", "body")))).filter("status = 'ok'")
+    elements = snapshot.stage(markup.html_elements(documents.spread(details.select("fetch_id", "url", "body"))), "detail_elements")
+    cells = extract.detail_cells(elements).filter("status = 'ok'")
     times = details.select("fetch_id", F.col("fetched_at").alias("at"), F.substring(url_param("url", "name"), 2, 1 << 30).alias("tax_id"))
     return rate_periods(cells.select("fetch_id", F.col("value").alias("vat_rate")).join(times, "fetch_id"))

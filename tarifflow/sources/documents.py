@@ -5,10 +5,10 @@ A url can be fetched many times. Only the latest response per url counts
 only when that latest response has status 200 and a body; otherwise the page
 is failed, even if an earlier fetch succeeded.
 
-Bodies are never shuffled. The winner per url is chosen from narrow columns
-with a partially aggregated ``max_by`` (a refetched hot url is combined
-map-side before the exchange). Extraction then runs map-side on every usable
-fetch, and its narrow output is semi-joined to the winners by ``fetch_id``.
+Bodies are not shuffled for that. The winner per url is chosen from narrow
+columns with a partially aggregated ``max_by`` (a refetched hot url is combined
+map-side before the exchange). The winners' ids then filter the pages where
+they lie, so superseded pages are never parsed.
 
 A job reads its pages several times (winners per source, element rows,
 mined codes), so these narrow results are written once per job as stage
@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from tarifflow.sources import markup, snapshot
 
+#: Ids (about 30 bytes each) that may be sent to every machine as a filter.
+SENT_IDS = 2_000_000
+
 #: Stage tables per pages table (see :func:`staged_once`).
 _STAGED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
@@ -103,12 +106,18 @@ def keep_latest(rows: DataFrame, pages: DataFrame,
 
 def extract_latest(pages: DataFrame, source: str | list[str],
                    extractor: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run ``extractor`` over usable fetches and keep the latest per url.
+    """Run ``extractor`` over the latest usable fetch of each url.
 
     ``extractor`` takes (fetch_id, url, body) rows and returns rows that keep
-    ``fetch_id``.
+    ``fetch_id``. The choice comes first. Only when there are more winners than
+    ``SENT_IDS`` is every usable fetch extracted, and the narrow result filtered,
+    as that moves less than a shuffle of all bodies.
     """
-    return keep_latest(extractor(usable_pages(pages, source)), pages, source)
+    winners = latest_fetches(pages, source).filter("usable").select("fetch_id")
+    if winners.count() > SENT_IDS:
+        return keep_latest(extractor(usable_pages(pages, source)), pages, source)
+    chosen = pages.filter(F.col("source").isin(*_sources(source))).select("fetch_id", "url", "body").join(F.broadcast(winners), "fetch_id", "left_semi")
+    return extractor(spread(chosen))
 
 
 def staged_once(pages: DataFrame, key: tuple, name: str,

@@ -241,6 +241,9 @@ def parse_elements(body: str) -> list[dict]:
     return out
 
 
+#: Element rows of an output batch; a page's rows stay together.
+BATCH_ROWS = 4096
+
 _ARROW_SCHEMA = pa.schema([
     ("fetch_id", pa.int64()), ("url", pa.string()), ("pos", pa.int32()), ("tag", pa.string()),
     ("nth", pa.int32()), ("parent", pa.int32()), ("sib", pa.int32()), ("anc", pa.list_(pa.int32())),
@@ -254,8 +257,8 @@ _ARROW_SCHEMA = pa.schema([
 
 def _scan_batches(batches):
     names = _ARROW_SCHEMA.names
+    cols = {n: [] for n in names}
     for batch in batches:
-        cols = {n: [] for n in names}
         fids = batch.column("fetch_id").to_pylist()
         urls = batch.column("url").to_pylist()
         bodies = batch.column("body").to_pylist()
@@ -267,7 +270,10 @@ def _scan_batches(batches):
                 cols["url"].append(url)
                 for n in names[2:]:
                     cols[n].append(rec[n])
-        yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+            if len(cols["pos"]) >= BATCH_ROWS:
+                yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+                cols = {n: [] for n in names}
+    yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
 
 
 def html_elements(docs: DataFrame) -> DataFrame:

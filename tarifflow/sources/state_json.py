@@ -3,13 +3,14 @@
 The export is one JSON object per file, ``{"<tax_id>": "<rate>" | null, ...}``,
 written by Spark tasks: rows are hash-partitioned by key and each partition
 streams its own object, so no single task or the driver holds the whole state.
-Reading back takes every object file in the folder; a missing folder is empty
-state and a file that is not a JSON object of strings is an error.
+A manifest next to the folder lists its files and their entries. Reading back
+takes every object file; a missing folder is empty state, and a file that is
+empty, cut off, missing or no JSON object of strings is an error.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -48,6 +49,17 @@ def export_state_json(df: DataFrame, path: str, key: str = "tax_id", value: str
     entries = (df.select(F.col(key).cast("string").alias("k"), F.col(value).cast("string").alias("v"))
                  .repartition(n, "k"))
     entries.mapInArrow(_object_lines, "value string").write.mode("overwrite").text(path)
+    # Every line but an object's last one is an entry.
+    lines = spark.read.text(path).groupBy(_file_name().alias("file")).agg((F.count("*") - 1).alias("entries"))
+    lines.coalesce(1).write.mode("overwrite").json(_manifest(path))
+
+
+def _manifest(path: str) -> str:
+    return path.rstrip("/") + "-manifest"
+
+
+def _file_name() -> Column:
+    return F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -63,10 +75,12 @@ def import_state_json(spark: SparkSession, path: str, key: str = "tax_id",
     schema = f"{key} string, {value} string"
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    raw = spark.read.text(path, wholetext=True).filter(F.trim("value") != "")
-    parsed = raw.select(F.from_json("value", "map<string,string>").alias("m"), "value")
-    checked = parsed.select(
-        F.when(F.col("m").isNull(),
-               F.raise_error(F.concat(F.lit("corrupt state file: "), F.substring("value", 1, 80))))
-         .otherwise(F.col("m")).alias("m"))
+    files = spark.read.text(path, wholetext=True).select(_file_name().alias("file"), F.from_json("value", "map<string,string>").alias("m"))
+    if _exists(spark, _manifest(path)):
+        listed = spark.read.schema("file string, entries long").json(_manifest(path))
+        files = listed.join(files, "file", "full")
+    else:
+        files = files.withColumn("entries", F.size("m").cast("long"))
+    whole = F.coalesce(F.size("m") == F.col("entries"), F.lit(False))
+    checked = files.select(F.when(whole, F.col("m")).otherwise(F.raise_error(F.concat(F.lit("corrupt state file: "), "file"))).alias("m"))
     return checked.select(F.explode("m").alias(key, value))

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tarifflow.functions.html import url_param
 from tarifflow.operators import extract
-from tarifflow.sources import documents, markup, state
+from tarifflow.sources import documents, markup, snapshot, state
 
 DETAIL_PREFIX = "https://vat-cn.example/detail?name="
 
@@ -53,10 +53,11 @@ def response_events(pages: DataFrame) -> DataFrame:
     """
     resp = pages.filter(F.col("source").isin("cn_search", "cn_detail")).select(
         "fetch_id", "url", "source", "fetched_at", documents.usable_flag().alias("usable"), "body")
-    usable = resp.filter("usable")
+    # Each page is parsed once; the selections below read its stored elements.
+    elements = lambda source: snapshot.stage(markup.html_elements(resp.filter(F.col("usable") & (F.col("source") == source))), f"{source}_elements")
     # Detail results.
     det = resp.filter(F.col("source") == "cn_detail")
-    cells = extract.detail_cells(markup.html_elements(usable.filter(F.col("source") == "cn_detail")))
+    cells = extract.detail_cells(elements("cn_detail"))
     det = det.select("fetch_id", "url", "fetched_at", "usable").join(
         cells.select("fetch_id", "value", F.col("status").alias("cell_status")), "fetch_id", "left")
     det_status = F.when(~F.col("usable"), "error").otherwise(F.coalesce("cell_status", F.lit("error")))
@@ -67,8 +68,7 @@ def response_events(pages: DataFrame) -> DataFrame:
         F.when(det_status == "ok", F.col("value")).alias("vat_rate"), det_status.alias("status"),
         F.col("fetched_at").alias("at"), F.col("fetch_id").alias("id"))
     # Search hits, and error results for hits without a detail link.
-    hits = extract.search_hits(markup.html_elements(usable.filter(F.col("source") == "cn_search")),
-                               detail_prefix=DETAIL_PREFIX)
+    hits = extract.search_hits(elements("cn_search"), detail_prefix=DETAIL_PREFIX)
     hits = hits.join(resp.select("fetch_id", "fetched_at"), "fetch_id")
     hit_rows = hits.select(F.lit("hit").alias("kind"), "tax_id",
                            url_param(F.col("url"), "taxId").alias("query_id"),
