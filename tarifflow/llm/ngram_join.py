@@ -184,20 +184,67 @@ def still_possible(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFram
             .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b"))
 
 
+def sketch(members: np.ndarray) -> bytes:
+    """For each of some buckets, whether an odd number of members falls into it.
+    Two sets differ in at least as many members as their sketches do in buckets."""
+    buckets = 1 << max(9, (4 * len(members)).bit_length())
+    held = np.bincount((members % np.uint64(buckets)).astype(np.int64), minlength=buckets)
+    return np.packbits((held & 1).astype(bool), bitorder="little").tobytes()
+
+
+def differing_buckets(one: bytes, other: bytes) -> int:
+    """Buckets in which two sketches differ. The longer one is folded first,
+    which leaves what a sketch with fewer buckets would say."""
+    x, y = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
+    while len(x) != len(y):
+        x, y = (x, y) if len(x) > len(y) else (y, x)
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def compare(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes whose texts really link."""
+    """Of the pairs ``a``, ``b`` of nodes, as many that really link as connect all that do.
+
+    Sketches rule out most pairs that don't link. Then each node's text travels
+    to its most likely partner first, and again only for pairs which that left
+    unconnected.
+    """
     pairs = stage(pairs, "pairs")
     involved = pairs.select("a").union(pairs.select("b")).distinct().join(classes, F.col("a") == F.col("node")).select("node", F.col("first").alias("doc_id"))
     texts = stage(docs.join(involved, "doc_id").select("node", "text"), "texts")
 
+    def describe(batches):
+        for batch in batches:
+            sets = list(shingle_sets(batch.column("text"), shingle))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(sketch, sets), pa.binary())], ["node", "size", "sketch"])
+
+    def near(batches):
+        for batch in batches:
+            apart = np.array([differing_buckets(x, y) for x, y in zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())], np.int64)
+            both = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            possible = (100 + percent) * apart <= (100 - percent) * both
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart)], ["a", "b", "apart"]).filter(pa.array(possible, pa.bool_()))
+
     def check(batches):
         for batch in batches:
             left, right = (list(shingle_sets(batch.column(c), shingle)) for c in ("text_a", "text_b"))
             linked = [_enough(len(x) + len(y) - len(np.union1d(x, y)), len(x), len(y), percent) for x, y in zip(left, right)]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    named = [texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
-    return pairs.join(named[0], "a").join(named[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    def with_both(some: DataFrame, of: DataFrame) -> DataFrame:
+        for end in "ab":
+            some = some.join(of.select(*[F.col(c).alias(end if c == "node" else f"{c}_{end}") for c in of.columns]), end)
+        return some.select("a", "b", *[f"{c}_{end}" for c in of.columns if c != "node" for end in "ab"])
+
+    sketches = stage(texts.mapInArrow(describe, "node long, size long, sketch binary"), "sketches")
+    close = stage(with_both(pairs, sketches).mapInArrow(near, "a long, b long, apart long"), "near_pairs")
+    likely = close.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    links = stage(with_both(likely, texts).mapInArrow(check, "a long, b long"), "likely_links")
+    parts = connected_components(links)
+    part = lambda end: parts.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}"))
+    apart = (close.join(likely, ["a", "b"], "left_anti").join(part("a"), "a", "left").join(part("b"), "b", "left")
+             .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")))
+    return links.unionAll(with_both(apart.select("a", "b"), texts).mapInArrow(check, "a long, b long"))
 
 
 def link_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:

@@ -59,6 +59,16 @@ def test_near_copies_equal_brute_force(spark):
     assert found == {k: (len(s), parts[k]) for k, s in sets.items()}
 
 
+def test_sketches_never_overstate_the_difference():
+    chance = np.random.default_rng(9)
+    for size in (0, 1, 30, 200, 900, 5000):
+        for other in (0, size // 2, size, size + 700):
+            both = np.unique(chance.integers(0, 1 << 63, size + other, dtype=np.uint64))
+            one, two = both[:size], both[size // 3:]
+            apart = ngram_join.differing_buckets(ngram_join.sketch(one), ngram_join.sketch(two))
+            assert apart <= len(np.setxor1d(one, two)) <= max(10, 1.5 * apart)
+
+
 def test_repeated_passages_go_and_the_rest_stays(spark):
     passage = [f"shared line number {k} of a longer passage" for k in range(12)]
     own = lambda name: [f"{name} has its own line {k}" for k in range(6)]
