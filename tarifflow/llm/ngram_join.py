@@ -20,7 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarifflow.llm.arrays import WordScanner, mix64, text_chunks, word_bytes
@@ -262,9 +262,11 @@ def link_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     keys = set_keys(docs, shingle, percent, choose_boundary(small, percent), frequent_shingles(docs, shingle, total))
 
     # Keys that different sets have, with their members. In a subset key the
-    # smallest member links to whichever member links to any.
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min("size").alias("least")).where("low != high")
-    members = stage(keys.join(shared, "key").distinct(), "members")
+    # smallest member links to whichever member links to any. A document has a
+    # key once, so of all rows no key holds more than a small share.
+    of_key = Window.partitionBy("key")
+    members = keys.withColumns({"low": F.min("node").over(of_key), "high": F.max("node").over(of_key), "least": F.min("size").over(of_key)})
+    members = stage(members.where("low != high").distinct(), "members")
     lists = members.where("shared = 0").select("key", "node", "size", "place", "low")
     subsets = members.where("shared > 0")
     centres = subsets.where("size = least").groupBy("key").agg(F.min("node").alias("centre"))
