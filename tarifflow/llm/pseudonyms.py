@@ -20,7 +20,7 @@ FEMALE = ("Mrs", "Ms", "Miss", "Mme", "Frau", "Señora", "Sra", "Г-жа", "Κυ
 MALE = ("Mr", "Monsieur", "Herr", "Señor", "Sr", "Г-н", "Κύριος")
 #: Patterns by kind; where two fit at one place the first one counts.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": r"(?<![\p{L}\p{N}])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{L}\p{N}]|\.[0-9])",
@@ -43,7 +43,13 @@ def kind_of(value: Column) -> Column:
 
 def surrogate(value: Column, attempt: Column, key: str) -> Column:
     """The surrogate of a match; each ``attempt`` gives another one."""
-    kind, digest = kind_of(value), F.sha2(F.concat_ws("|", F.lit(key), F.lower(value), attempt.cast("string")), 256)
+    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lower(value), attempt.cast("string")), 256)
+    # As an array's only element the digest is worked out once, not for each letter.
+    return F.get(F.transform(F.array(digest), lambda once: _drawn(value, attempt, once)), 0)
+
+
+def _drawn(value: Column, attempt: Column, digest: Column) -> Column:
+    kind = kind_of(value)
 
     def draw(letters: str, at: Column) -> Column:
         return F.substr(F.lit(letters), F.pmod(F.xxhash64(digest, at), F.lit(len(letters))).cast("int") + 1, F.lit(1))

@@ -59,3 +59,11 @@ def test_one_kind_of_label_decides_all(spark):
     frame = spark.createDataFrame([(1, "http://x.org/"), (2, "http://y.net/")], "page_id long, url string")
     assert {r.verdict for r in url_filter.judge_urls(frame, (url_filter.Rule("block", "org", "/"),)).collect()} == {"block"}
     assert url_filter.judge_urls(frame.limit(0)).count() == 0
+
+
+def test_an_address_with_very_many_parts(spark):
+    address = "someone@" + "part." * 20000 + "example"  # made up for this test
+    rows = [(1, f"write to {address} today"), (2, "write to someone@example.org.")]
+    found = {r.doc_id: r.text for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert address not in found[1] and found[1].endswith(" today") and len(found[1]) == len(rows[0][1])
+    assert found[2].startswith("write to ") and found[2].endswith(".org.") and "someone" not in found[2]
