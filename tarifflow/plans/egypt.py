@@ -274,7 +274,7 @@ def code_taxes(codes: DataFrame, pages: DataFrame) -> DataFrame:
                     status.alias("status"))
 
 
-def egypt_taxes(spark: SparkSession, root: str, folder: str | None = None, batches: int = 4) -> DataFrame:
+def egypt_taxes(spark: SparkSession, root: str, folder: str | None = None, batches: int = 2) -> DataFrame:
     """Rates and a status per requested 10-digit code.
 
     Codes are looked up in batches, and each finished one is a version of the

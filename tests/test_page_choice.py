@@ -70,8 +70,8 @@ def test_a_stopped_tax_lookup_goes_on(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(egypt, "code_taxes", stopping)
     with pytest.raises(RuntimeError):
-        egypt.egypt_taxes(spark, str(tmp_path), str(tmp_path / "out"))
-    found = egypt.egypt_taxes(spark, str(tmp_path), str(tmp_path / "out"))
+        egypt.egypt_taxes(spark, str(tmp_path), str(tmp_path / "out"), batches=4)
+    found = egypt.egypt_taxes(spark, str(tmp_path), str(tmp_path / "out"), batches=4)
     assert sorted(map(tuple, found.collect())) == expected and len(calls) == 5
 
 
