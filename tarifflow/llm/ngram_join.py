@@ -68,42 +68,46 @@ def _node(members: np.ndarray) -> int:
     return int(mix64(np.array([mix64(members ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64) + np.uint64(len(members))]))[0].view(np.int64))
 
 
-def documents_as_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id``, the ``node`` of its set and ``n_shingles``."""
-    def describe(batches):
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), shingle))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([_node(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())],
-                                             ["doc_id", "node", "n_shingles"])
-
-    return docs.mapInArrow(describe, "doc_id long, node long, n_shingles long")
-
-
-def frequent_shingles(docs: DataFrame, shingle: int, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent n-grams, sorted, and their counts.
+def scan_sets(docs: DataFrame, shingle: int) -> DataFrame:
+    """``doc_id``, the ``node`` of its set and ``n_shingles`` for each document;
+    and rows with ``gram`` and its ``count`` for n-grams that may be frequent.
 
     What holds a given share of all n-grams holds it in some window of
     ``COUNTED`` of them too, so each window only reports those.
     """
-    def count(batches):
-        def report(held):
-            grams, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= max(2, COUNTED * FREQUENT)
-            return pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often])], ["gram", "n"])
+    columns = ["doc_id", "node", "n_shingles", "gram", "count"]
+
+    def batch_of(**known):
+        rows = len(next(iter(known.values())))
+        return pa.RecordBatch.from_arrays([known.get(c, pa.nulls(rows, pa.int64())) for c in columns], columns)
 
+    def report(held):
+        grams, counts = np.unique(np.concatenate(held), return_counts=True)
+        often = counts >= max(2, COUNTED * FREQUENT)
+        return batch_of(gram=pa.array(grams[often].view(np.int64)), count=pa.array(counts[often]))
+
+    def describe(batches):
         held, size = [], 0
         for batch in batches:
+            nodes, sizes = [], []
             for members in shingle_sets(batch.column("text"), shingle):
+                nodes.append(_node(members))
+                sizes.append(len(members))
                 held.append(members)
                 size += len(members)
                 if size >= COUNTED:
                     yield report(held)
                     held, size = [], 0
+            yield batch_of(doc_id=batch.column("doc_id"), node=pa.array(nodes, pa.int64()), n_shingles=pa.array(sizes, pa.int64()))
         if held:
             yield report(held)
 
-    found = (docs.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= max(2.0, total * FREQUENT)).toPandas())
+    return docs.mapInArrow(describe, ", ".join(f"{c} long" for c in columns))
+
+
+def frequent_shingles(counted: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Frequent n-grams, sorted, and their counts."""
+    found = counted.groupBy("gram").agg(F.sum("count").alias("n")).where(F.col("n") >= max(2.0, total * FREQUENT)).toPandas()
     grams = found["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(grams)
     return grams[order], found["n"].to_numpy(np.int64)[order]
@@ -170,18 +174,28 @@ def _enough(overlap, a, b, percent: int):
     return 100 * overlap >= percent * (a + b - overlap)
 
 
-def still_possible(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes that their lists don't rule out.
+def _few(apart, percent: int):
+    """Whether so many n-grams that only one set has leave the sets linked."""
+    return (100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+
+
+def _places_fit(percent: int):
+    """Whether an n-gram that both sets have stands at places where linked sets
+    can have it: what one has more of before or after it, the other lacks."""
+    before = F.col("place_a") - F.col("place_b")
+    return _few(F.abs(before) + F.abs(F.col("size_a") - F.col("size_b") - before), percent)
+
 
-    Up to the last n-gram that both have in a list, all that only one of them
-    has is known; linked sets differ in few.
+def still_possible(met: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of nodes that the lists where they met don't rule out.
+
+    ``met`` has a row for each list that holds both, with each one's ``size``
+    and ``place``. Up to the last n-gram that both have in a list, all that only
+    one of them has is known; linked sets differ in few.
     """
-    a, b = (lists.select("key", F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("place").alias(f"place_{c}")) for c in "ab")
     alone = F.max("place_a") + F.max("place_b") + 2 - 2 * F.count("*")
-    return (pairs.join(a, "a").join(b, ["b", "key"]).groupBy("a", "b")
-            .agg(alone.alias("alone"), F.min("size_a").alias("size_a"), F.min("size_b").alias("size_b"))
-            .where((100 + percent) * F.col("alone") <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
-            .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b"))
+    return (met.where(_places_fit(percent)).groupBy("a", "b", "size_a", "size_b").agg(alone.alias("alone"))
+            .where(_few(F.col("alone"), percent)).select("a", "b"))
 
 
 def sketch(members: np.ndarray) -> bytes:
@@ -205,13 +219,13 @@ def differing_buckets(one: bytes, other: bytes) -> int:
 def compare(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Of the pairs ``a``, ``b`` of nodes, as many that really link as connect all that do.
 
-    Sketches rule out most pairs that don't link. Then each node's text travels
-    to its most likely partner first, and again only for pairs which that left
-    unconnected.
+    Sketches rule out most pairs that don't link. Of the rest, each node's text
+    travels to its most likely partner first, and again only for pairs which that
+    left unconnected.
     """
-    pairs = stage(pairs, "pairs")
-    involved = pairs.select("a").union(pairs.select("b")).distinct().join(classes, F.col("a") == F.col("node")).select("node", F.col("first").alias("doc_id"))
-    texts = stage(docs.join(involved, "doc_id").select("node", "text"), "texts")
+    def texts(some: DataFrame) -> DataFrame:
+        involved = some.select("a").union(some.select("b")).distinct().join(classes, F.col("a") == F.col("node"))
+        return docs.join(involved.select("node", F.col("first").alias("doc_id")), "doc_id").select("node", "text")
 
     def describe(batches):
         for batch in batches:
@@ -236,15 +250,20 @@ def compare(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle: int,
             some = some.join(of.select(*[F.col(c).alias(end if c == "node" else f"{c}_{end}") for c in of.columns]), end)
         return some.select("a", "b", *[f"{c}_{end}" for c in of.columns if c != "node" for end in "ab"])
 
-    sketches = stage(texts.mapInArrow(describe, "node long, size long, sketch binary"), "sketches")
+    def linked(some: DataFrame) -> DataFrame:
+        some = stage(some, "asked")
+        return stage(with_both(some, stage(texts(some), "texts")).mapInArrow(check, "a long, b long"), "linked")
+
+    pairs = stage(pairs, "pairs")
+    sketches = stage(texts(pairs).mapInArrow(describe, "node long, size long, sketch binary"), "sketches")
     close = stage(with_both(pairs, sketches).mapInArrow(near, "a long, b long, apart long"), "near_pairs")
     likely = close.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
-    links = stage(with_both(likely, texts).mapInArrow(check, "a long, b long"), "likely_links")
+    links = linked(likely)
     parts = connected_components(links)
     part = lambda end: parts.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}"))
     apart = (close.join(likely, ["a", "b"], "left_anti").join(part("a"), "a", "left").join(part("b"), "b", "left")
              .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")))
-    return links.unionAll(with_both(apart.select("a", "b"), texts).mapInArrow(check, "a long, b long"))
+    return links.unionAll(linked(apart.select("a", "b")))
 
 
 def link_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -255,36 +274,42 @@ def link_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     have an empty set and link with nothing, not even each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = stage(documents_as_sets(docs, shingle), "sets")
+    scanned = stage(scan_sets(docs, shingle), "sets")
+    sets = scanned.where("count IS NULL").select("doc_id", "node", "n_shingles")
     classes = sets.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("first"))
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     small = {r["n_shingles"]: r["count"] for r in classes.where("n_shingles <= 40").groupBy("n_shingles").count().collect()}
-    keys = set_keys(docs, shingle, percent, choose_boundary(small, percent), frequent_shingles(docs, shingle, total))
+    keys = set_keys(docs, shingle, percent, choose_boundary(small, percent), frequent_shingles(scanned.where("count IS NOT NULL"), total))
 
     # Keys that different sets have, with their members. In a subset key the
     # smallest member links to whichever member links to any. A document has a
     # key once, so of all rows no key holds more than a small share.
     of_key = Window.partitionBy("key")
-    members = keys.withColumns({"low": F.min("node").over(of_key), "high": F.max("node").over(of_key), "least": F.min("size").over(of_key)})
+    lowest = lambda c: F.min_by(c, "node").over(of_key)
+    members = keys.withColumns({"low": F.min("node").over(of_key), "size_low": lowest("size"), "place_low": lowest("place"),
+                                "high": F.max("node").over(of_key), "least": F.min("size").over(of_key)})
     members = stage(members.where("low != high").distinct(), "members")
-    lists = members.where("shared = 0").select("key", "node", "size", "place", "low")
+    lists = members.where("shared = 0").drop("shared", "least", "high")
     subsets = members.where("shared > 0")
     centres = subsets.where("size = least").groupBy("key").agg(F.min("node").alias("centre"))
     proven = (subsets.where(_enough(F.col("shared"), F.col("size"), F.col("least"), percent)).join(centres, "key")
               .where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")))
 
-    to_one = lists.where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
-    links = stage(proven.unionAll(compare(still_possible(to_one, lists, percent), docs, classes, shingle, percent)), "found")
+    end = lambda rows, name: rows.select("key", *[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in ("node", "size", "place", "part") if c in rows.columns])
+    to_one = lists.where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"), F.col("size").alias("size_a"), F.col("size_low").alias("size_b"),
+                                               F.col("place").alias("place_a"), F.col("place_low").alias("place_b"))
+    to_one = to_one.where(_places_fit(percent)).select("a", "b").distinct()
+    to_one = to_one.join(end(lists, "a"), "a").join(end(lists, "b"), ["b", "key"])
+    links = stage(proven.unionAll(compare(still_possible(to_one, percent), docs, classes, shingle, percent)), "found")
     parts = connected_components(links)
 
-    placed = lists.join(parts, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("part"))
+    # Nodes of different components share only lists that hold several, so what
+    # meets there is all that is known of a pair.
+    placed = lists.join(parts, "node", "left").select("key", "node", "size", "place", F.coalesce("component", "node").alias("part"))
     mixed = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q").select("key")
     open_lists = stage(placed.join(mixed, "key"), "open")
-    other = open_lists.select("key", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("part").alias("part_b"))
-    apart = (open_lists.join(other, "key").where("node < b AND part != part_b")
-             .where(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
-             .select(F.col("node").alias("a"), "b").distinct())
-    parts = connected_components(links.unionAll(compare(still_possible(apart, lists, percent), docs, classes, shingle, percent)))
+    apart = end(open_lists, "a").join(end(open_lists, "b"), "key").where("a < b AND part_a != part_b")
+    parts = connected_components(links.unionAll(compare(still_possible(apart, percent), docs, classes, shingle, percent)))
 
     named = classes.join(parts, "node", "left").select("node", "first", F.coalesce("component", "node").alias("part"))
     smallest = named.groupBy("part").agg(F.min("first").alias("component_id"))
