@@ -294,3 +294,38 @@ def egypt_taxes(spark: SparkSession, root: str, folder: str | None = None, batch
             taxes = code_taxes(codes.filter(mine), _pages(spark, root).filter(mine))
             taxes.write.mode("overwrite").parquet(state.version_path(folder, batch))
     return spark.read.parquet(*[state.version_path(folder, batch) for batch in range(batches)])
+
+
+# -- agreements compared ------------------------------------------------------------
+
+def _percent(text: str | Column, unit: str = "%") -> Column:
+    """N of 'N%', or null."""
+    return F.regexp_extract(T.strip_ws(text), rf"(?i)^([0-9]+(?:\.[0-9]+)?){unit}\z", 1).try_cast("double")
+
+
+def cheapest_agreements(items: DataFrame) -> DataFrame:
+    """The lowest rate among each item's agreement ``pairs``, all agreements that
+    grant it, and what it saves against the duty in ``custom_fee``.
+
+    A rate is 'Free', 'N%' or 'N% of MFN', a share of the duty. Others are left
+    out, as are shares of a duty that can't be read. The normal duty stays open to
+    importers, so that a dearer agreement saves 0.
+    """
+    rate = lambda pair: F.coalesce(F.when(F.lower(T.strip_ws(pair["rate"])) == "free", 0.0), _percent(pair["rate"]), _percent(pair["rate"], "% of mfn") * F.col("duty") / 100)
+    priced = items.withColumn("duty", _percent("custom_fee")).withColumn("priced", F.transform(
+        F.coalesce("pairs", F.array().cast("array<struct<agreement:string,rate:string>>")), lambda p: F.struct(p["agreement"].alias("agreement"), rate(p).alias("rate"))))
+    best = priced.withColumn("best_rate", F.array_min(F.transform("priced", lambda p: p["rate"])))
+    names = F.transform(F.filter("priced", lambda p: p["rate"] == F.col("best_rate")), lambda p: p["agreement"])
+    saving = F.col("duty") - F.col("best_rate")
+    return best.select("item", "duty", "best_rate", F.array_sort(F.array_distinct(names)).alias("best_agreements"), F.when(saving < 0, 0.0).otherwise(saving).alias("saving"))
+
+
+def egypt_best_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """The trade agreements with each listed item's lowest duty, for sourcing advice."""
+    pages = _pages(spark, root)
+    pairs = (extract.agreement_pairs(latest_elements(pages, "eg_detail")).groupBy("url")
+             .agg(F.collect_list(F.struct("agreement", "rate")).alias("pairs")))
+    records = snapshot.stage(detail_records(pages, False).join(pairs, "url", "left"), "egypt_detail_pairs")
+    names = [*FIELDS, "pairs"]
+    chosen = choose_records(schedule_listing(pages).select("item").distinct(), records, names, names)
+    return cheapest_agreements(chosen.filter("source IS NOT NULL"))

@@ -1,10 +1,12 @@
-"""When each code's VAT rate changed, from all repeated lookups."""
+"""When each code's VAT rate changed, from all repeated lookups, and which rates
+were in force at a given time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarifflow.functions import codes as C
 from tarifflow.functions.html import url_param
 from tarifflow.operators import extract
 from tarifflow.plans.china_vat import DETAIL_PREFIX
@@ -41,3 +43,27 @@ def vat_rate_history(spark: SparkSession, root: str) -> DataFrame:
     cells = extract.detail_cells(elements).filter("status = 'ok'")
     times = details.select("fetch_id", F.col("fetched_at").alias("at"), F.substring(url_param("url", "name"), 2, 1 << 30).alias("tax_id"))
     return rate_periods(cells.select("fetch_id", F.col("value").alias("vat_rate")).join(times, "fetch_id"))
+
+
+def rates_in_force(requests: DataFrame, periods: DataFrame) -> DataFrame:
+    """The VAT rates that held at ``requested_at`` for the codes under each ``id``.
+
+    An id stands for every tax id that begins with it. Periods are keyed by all
+    beginnings that are asked for, so that requests find them by an equality join,
+    which splits an id that very many requests name. Requests without an id, or
+    before a code's first period, get no rates.
+    """
+    asked = requests.filter("id IS NOT NULL").select("id").distinct()
+    beginnings = F.transform(F.sequence(F.lit(1), F.length("tax_id")), lambda n: F.substring("tax_id", 1, n))
+    keyed = periods.filter("tax_id != ''").select("valid_from", "valid_to", "vat_rate", F.explode(beginnings).alias("id")).join(asked, "id", "left_semi")
+    held = requests.join(keyed, "id").filter("valid_from <= requested_at AND (valid_to IS NULL OR requested_at < valid_to)")
+    found = held.groupBy("request_id").agg(F.count("*").alias("tax_ids"), F.array_sort(F.collect_set("vat_rate")).alias("vat_rates"))
+    return requests.join(found, "request_id", "left").select(
+        "request_id", "id", F.coalesce("tax_ids", F.lit(0)).cast("long").alias("tax_ids"), F.coalesce("vat_rates", F.array().cast("array<string>")).alias("vat_rates"))
+
+
+def vat_on_request_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each VAT request with the rates in force when it was made, to check import
+    bills of that time. Later changes of a rate don't alter a row."""
+    requests = tables.requested_codes(spark, root).filter("job = 'cn_vat'").select("request_id", C.lookup_id("code").alias("id"), "requested_at")
+    return rates_in_force(requests, snapshot.stage(vat_rate_history(spark, root), "vat_periods"))
