@@ -5,7 +5,8 @@ cell a vector is kept as the codes of its residual in several subspaces, with
 the size of the error that the codes make. A query looks into every cell
 whose border it is close enough to, reads distances to all codes there from
 tables that it fills once, and compares exactly what the distance less the
-error leaves. Only the choice of cells is approximate; see ``margin``.
+error leaves. It is enough that one vector of a pair looks into the other's
+cell. Only the choice of cells is approximate; see ``margin``.
 
 Equal vectors count as one. Cells are split into blocks of bounded size, and
 a block returns counts and one link for each vector, not pairs, so a cell
@@ -33,28 +34,29 @@ SUBSPACES = 8
 CODES = 64
 #: Vectors in a block.
 BLOCK = 2048
-#: A cell is searched if its border is nearer than this share of the linking
-#: distance. 1 finds every link.
-MARGIN = 1.0
+#: Standard deviations of two near vectors' difference across a border that are searched on each side of it.
+SPREADS = 1.5
 
 
-def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``unit``, the vector at length 1 as 64-bit numbers; null
+def packed_vectors(vectors: DataFrame, kind: str) -> DataFrame:
+    """``vec_id`` and ``packed``, the vector's numbers as bytes of type ``kind``; null
     for vectors that are null, empty, zero, or hold a null or non-finite number."""
-    def scale(batches):
+    def pack(batches):
         for batch in batches:
-            units = []
+            packed = []
             for vector in batch.column("embedding"):
-                values = vector.values.to_numpy(zero_copy_only=False).astype(float) if vector.is_valid else np.zeros(0)
-                largest = np.abs(values).max(initial=0.0)
-                if 0 < largest < np.inf:
-                    values = values / largest
-                    units.append((values / np.linalg.norm(values) + 0.0).tobytes())
-                else:
-                    units.append(None)
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(units, pa.binary())], ["vec_id", "unit"])
+                values = vector.values.to_numpy(zero_copy_only=False) if vector.is_valid else np.zeros(0)
+                packed.append(values.astype(kind).tobytes() if 0 < np.abs(values.astype(float)).max(initial=0.0) < np.inf else None)
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(packed, pa.binary())], ["vec_id", "packed"])
 
-    return vectors.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(scale, "vec_id long, unit binary")
+    return vectors.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(pack, "vec_id long, packed binary")
+
+
+def _units(packed: list[bytes], kind: str) -> np.ndarray:
+    """Packed vectors of one length, scaled to length 1, as 64-bit numbers."""
+    values = np.frombuffer(b"".join(packed), kind).reshape(len(packed), -1).astype(float)
+    values /= np.abs(values).max(axis=1, keepdims=True)
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
 def _means(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
@@ -76,17 +78,21 @@ class Index:
     """Centroids and residual codes for vectors of one length."""
 
     def __init__(self, sample: np.ndarray, total: int):
-        self.centres = _means(sample, min(MOST_CELLS, ceil(total ** 0.5 / 2)))
+        self.centres = _means(sample, min(MOST_CELLS, ceil(2 * total ** 0.5)))
+        squares = (self.centres ** 2).sum(axis=1)
+        self.between = np.sqrt(np.maximum(squares[:, None] + squares - 2 * self.centres @ self.centres.T, 1e-30))
         residuals = sample - self.centres[_nearest(sample, self.centres)]
+        # Near vectors differ as the vectors of a cell do; the direction in which those differ most bounds the others.
+        spread = np.linalg.eigvalsh(residuals.T @ residuals)
+        self.margin = min(0.5, SPREADS * float(np.sqrt(spread[-1] / spread.sum()))) if spread[-1] > 1e-9 else 0.5
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [_means(residuals[:, part], CODES) for part in self.parts]
 
     def encode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cell of each vector, and whether it must look into each cell."""
+        """The cell of each vector, and how far the border of each cell is."""
         scores = (self.centres ** 2).sum(axis=1) - 2 * points @ self.centres.T
         cell = scores.argmin(axis=1)
-        between = np.sqrt(np.maximum(((self.centres[:, None] - self.centres[None]) ** 2).sum(axis=2), 1e-30))
-        return cell, (scores - scores.min(axis=1, keepdims=True)) / (2 * between[cell])
+        return cell, (scores - scores.min(axis=1, keepdims=True)) / (2 * self.between[cell])
 
     def codes(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of residuals in each subspace, and how far off they are."""
@@ -131,59 +137,80 @@ def _search(index: Index, cosine: float, centre: np.ndarray, queries: np.ndarray
             yield x[near] + at, y[near]
 
 
-def link_vectors(vectors: DataFrame, cosine: float = COSINE, margin: float = MARGIN) -> DataFrame:
+def link_vectors(vectors: DataFrame, cosine: float = COSINE, margin: float | None = None) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row.
 
     ``n_links`` counts the other vectors with at least this cosine, and
     ``component_id`` is the smallest id reached over links. Vectors without a
-    direction (see :func:`unit_vectors`), or of different lengths, never link.
+    direction (see :func:`packed_vectors`), or of different lengths, never link.
     Only ``vec_id`` and ``embedding`` are read.
+
+    A vector looks into the cells whose border is nearer than ``margin`` times
+    the linking distance. 0.5 finds every link, but where vectors spread evenly
+    in many dimensions that is most cells for each vector. Without ``margin``
+    it follows from how the vectors of a cell differ, and a link is lost only if
+    its ends differ much more across a border than such vectors do.
     """
     spark = vectors.sparkSession
-    units = stage(unit_vectors(vectors).withColumn("key", F.sha2("unit", 256)), "units")
-    classes = stage(units.where("unit IS NOT NULL").groupBy("key", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "distinct")
-    sizes = {r["size"]: r["count"] for r in classes.groupBy((F.octet_length("unit") / 8).cast("int").alias("size")).count().collect()}
+    kind = "<f4" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "<f8"
+    size_of = (F.octet_length("packed") / int(kind[-1])).cast("int")
+    rows = stage(packed_vectors(vectors, kind).withColumn("key", F.unhex(F.sha2("packed", 256))), "vectors")
+    usable = rows.where("packed IS NOT NULL")
+    sizes = {r["size"]: r["count"] for r in usable.groupBy(size_of.alias("size")).count().collect()}
     indexes = {}
     for size, total in sizes.items():
-        sample = classes.where((F.octet_length("unit") == 8 * size) & (F.pmod(F.xxhash64("key"), F.lit(total)) < SAMPLE)).select("unit").toPandas()["unit"]
+        chosen = usable.where((size_of == size) & (F.pmod(F.xxhash64("key"), F.lit(total)) < SAMPLE))
+        sample = chosen.select("key", "packed").distinct().orderBy("key").limit(2 * SAMPLE).toPandas()["packed"]
         if len(sample):
-            indexes[size] = Index(np.stack([np.frombuffer(u) for u in sample]), total)
+            indexes[size] = Index(_units(list(sample), kind), total)
     known = spark.sparkContext.broadcast(indexes)
-    reach = margin * float(np.sqrt(2 - 2 * cosine))
+    distance = float(np.sqrt(2 - 2 * cosine))
 
     def assign(batches):
         for batch in batches:
-            raw = batch.column("unit").to_pylist()
-            lengths = np.array([len(u) // 8 for u in raw])
+            packed = batch.column("packed").to_pylist()
+            lengths = np.array([len(p) // int(kind[-1]) for p in packed])
             for size in np.unique(lengths):
                 rows = np.flatnonzero(lengths == size)
-                cell, border = known.value[int(size)].encode(np.stack([np.frombuffer(raw[k]) for k in rows]))
-                visits = [np.flatnonzero(b <= reach).tolist() for b in border]
+                index = known.value[int(size)]
+                home, border = index.encode(_units([packed[k] for k in rows], kind))
+                # Centres that are near each other themselves divide a group of linked vectors; no link there is worth losing.
+                reach = distance * (np.where(index.between[home] < distance, 0.5, index.margin) if margin is None else margin) + 1e-9
+                visits = [np.flatnonzero(near).tolist() for near in border <= reach]
                 own = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(np.full(len(rows), size), pa.int32()), pa.array(cell, pa.int32()), pa.array(visits, pa.list_(pa.int32()))],
-                                                 ["id", "n", "unit", "size", "cell", "visits"])
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(np.full(len(rows), size), pa.int32()), pa.array(home, pa.int32()), pa.array(visits, pa.list_(pa.int32()))],
+                                                 ["id", "n", "packed", "size", "home", "visits"])
 
-    placed = stage(classes.select("id", "n", "unit").mapInArrow(assign, "id long, n long, unit binary, size int, cell int, visits array<int>"), "placed")
-    visits = placed.select("id", "n", "unit", "size", F.explode("visits").alias("cell"))
+    classes = usable.groupBy("key", "packed").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
+    placed = stage(classes.select("id", "n", "packed").mapInArrow(assign, "id long, n long, packed binary, size int, home int, visits array<int>"), "placed")
+    held = placed.withColumn("cell", F.col("home"))
+    asking = placed.withColumn("cell", F.explode("visits"))
     # Both sides of a cell are cut into blocks, and each block of one side meets each of the other.
     blocks = lambda rows, name: rows.groupBy("size", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    cut = blocks(placed, "parts").join(blocks(visits, "groups"), ["size", "cell"])
+    cut = blocks(held, "parts").join(blocks(asking, "groups"), ["size", "cell"])
     number = lambda of: F.pmod(F.xxhash64("id"), F.col(of)).cast("int")
     every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
-    held = placed.drop("visits").join(cut, ["size", "cell"]).select("id", "n", "unit", "size", "cell", number("parts").alias("part"), every("groups").alias("group"), F.lit(False).alias("asks"))
-    asking = visits.join(cut, ["size", "cell"]).select("id", "n", "unit", "size", "cell", every("parts").alias("part"), number("groups").alias("group"), F.lit(True).alias("asks"))
+    columns = ["id", "n", "packed", "size", "home", "cell"]
+    held = held.join(cut, ["size", "cell"]).select(*columns, "visits", number("parts").alias("part"), every("groups").alias("group"), F.lit(False).alias("asks"))
+    asking = asking.join(cut, ["size", "cell"]).select(*columns, F.lit(None).cast("array<int>").alias("visits"), every("parts").alias("part"), number("groups").alias("group"), F.lit(True).alias("asks"))
 
     def compare(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
-        ids, n = table.column("id").to_numpy(), table.column("n").to_numpy()
+        ids, n, home = (table.column(c).to_numpy() for c in ("id", "n", "home"))
         index = known.value[table.column("size")[0].as_py()]
-        units = np.frombuffer(b"".join(table.column("unit").to_pylist())).reshape(len(ids), -1)
+        units = _units(table.column("packed").to_pylist(), kind)
         a_rows, b_rows = np.flatnonzero(asks), np.flatnonzero(~asks)
         found = [(a_rows[x], b_rows[y]) for x, y in _search(index, cosine, index.centres[table.column("cell")[0].as_py()], units[a_rows], units[b_rows])]
         a, b = (np.concatenate([f[k] for f in found] or [np.zeros(0, np.int64)]) for k in (0, 1))
         other = ids[a] != ids[b]
         a, b = a[other], b[other]
-        links = np.bincount(a, weights=n[b], minlength=len(ids)).astype(np.int64)
+        # A held vector that looks into the other's cell too counts the link there.
+        looks = np.zeros((len(ids), len(index.centres)), bool)
+        visits = table.column("visits").to_pylist()
+        for k in b_rows:
+            looks[k, visits[k]] = True
+        once = ~looks[b, home[a]]
+        links = (np.bincount(a, weights=n[b], minlength=len(ids)) + np.bincount(b[once], weights=n[a[once]], minlength=len(ids))).astype(np.int64)
         # Numbers in order of id, so that the smallest number is the smallest id.
         nodes, node = np.unique(ids, return_inverse=True)
         least = nodes[_labels(len(nodes), node[a], node[b])][node]
@@ -193,10 +220,11 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, margin: float = MAR
     met = stage(held.unionAll(asking).groupBy("size", "cell", "part", "group").applyInArrow(compare, "id long, links long, least long"), "met")
     parts = connected_components(met.select("id", "least"))
     counted = met.groupBy("id").agg(F.sum("links").alias("links"))
-    named = (classes.join(counted, "id", "left").join(parts.withColumnRenamed("node", "id"), "id", "left")
+    sizes_of = usable.groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
+    named = (sizes_of.join(counted, "id", "left").join(parts.withColumnRenamed("node", "id"), "id", "left")
              .select("key", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
     component = F.coalesce("component_id", "vec_id")
-    return (units.select("vec_id", "key").join(named, "key", "left")
+    return (rows.select("vec_id", "key").join(named, "key", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")))
 
 

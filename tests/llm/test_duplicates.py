@@ -122,6 +122,22 @@ def test_vector_links_equal_brute_force(spark, size):
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i, _ in odd)
 
 
+def test_evenly_spread_vectors_look_into_few_cells():
+    chance = np.random.default_rng(4)
+    units = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    points = units(chance.standard_normal((8000, 64)))
+    # Vectors whose cosine with the first ones is just large enough.
+    aside = chance.standard_normal((2000, 64))
+    aside -= (aside * points[:2000]).sum(axis=1, keepdims=True) * points[:2000]
+    others = vector_dedup.COSINE * points[:2000] + np.sqrt(1 - vector_dedup.COSINE ** 2) * units(aside)
+    index = vector_dedup.Index(points, 50_000)
+    reach = index.margin * np.sqrt(2 - 2 * vector_dedup.COSINE)
+    (cell, border), (other_cell, other_border) = index.encode(points[:2000]), index.encode(others)
+    row = np.arange(2000)
+    assert (border <= reach).sum(axis=1).mean() < 6
+    assert ((border[row, other_cell] <= reach) | (other_border[row, cell] <= reach)).mean() > 0.995
+
+
 def test_benchmark_items_and_paraphrases(spark):
     chance = random.Random(8)
     word = lambda: "".join(chance.choices("abcdefghij", k=5))
