@@ -27,13 +27,12 @@ BITS = 14
 WORDS = 1 << BITS
 #: Latent directions.
 RANK = 64
-#: Documents from which the directions are fitted, at most about. All
-#: documents count for word frequencies, and all are searched.
-SAMPLE = 3_000
-#: Tasks that the sample is fitted in.
-FIT_TASKS = 16
+#: Directions are fitted in so many tasks, or in more that read so many documents each. Every task sends a matrix.
+FIT_TASKS, FIT_TEXTS = 16, 4096
 #: Parts that the words are dealt into where the tasks' matrices are summed.
-SUMS = 16
+SUMS = 256
+#: Words whose passages are added up at once.
+PIECE = 1 << 20
 COSINE = 0.4
 #: Items of up to so many words are also looked for in passages half as long, which they fill.
 SHORT = 24
@@ -112,62 +111,114 @@ def word_weights(texts: DataFrame) -> np.ndarray:
     return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1e-3
 
 
+def _sketches(words: np.ndarray, rows: np.ndarray, weights: np.ndarray, idf: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bucket and half passage of each word, and for each half the sum of its
+    passages' TF-IDF vectors times a matrix.
+
+    ``sketch`` is that matrix with each row times its word's ``idf``; both have
+    a last row of zeros. A passage is two halves, or one where the text has no
+    more, so that each half is read once.
+    """
+    half, counts = PASSAGE // 2, np.diff(rows)
+    halves = -(-counts // half)
+    firsts = np.cumsum(halves) - halves
+    bucket = _buckets(words)
+    place = np.arange(len(words)) + np.repeat(firsts * half - rows[:-1], counts)
+    at = np.full(halves.sum() * half, WORDS)
+    at[place] = bucket
+    at = at.reshape(-1, half)
+    sums, squares = sketch[at[:, 0]], (idf ** 2)[at].sum(axis=1)
+    for k in range(1, half):
+        sums += sketch[at[:, k]]
+    begins, lasts = firsts[halves > 0], (firsts + halves - 1)[halves > 0]
+    after = np.ones(len(sums), bool)
+    after[lasts] = False
+    after = np.flatnonzero(after)
+    passages, norms = sums.copy(), squares.copy()
+    passages[after] += sums[after + 1]
+    norms[after] += squares[after + 1]
+    scale = np.repeat(weights, halves) / norms
+    scale[lasts[lasts > begins]] = 0
+    passages *= scale[:, None].astype(np.float32)
+    # Each half gets back what the passages that hold it have.
+    back = passages.copy()
+    back[after + 1] += passages[after]
+    return bucket, place // half, back
+
+
+def _add_by_word(total: np.ndarray, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+    """Add to each word's row of ``total`` what the halves that hold the word have (see :func:`_sketches`)."""
+    sizes = np.cumsum([0] + [len(back) for *_, back in found])
+    word = np.concatenate([bucket for bucket, *_ in found])
+    half = np.concatenate([half + size for (_, half, _), size in zip(found, sizes)])
+    back = np.concatenate([*(back for *_, back in found), np.zeros((1, total.shape[1]), np.float32)])
+    # A word's halves are summed in rows of 16, the last one filled up with zeros.
+    counts = np.bincount(word, minlength=len(total))
+    lines = -(-counts // 16)
+    firsts = np.cumsum(lines) - lines
+    at = np.full(lines.sum() * 16, len(back) - 1)
+    at[np.arange(len(word)) + np.repeat(16 * firsts - np.cumsum(counts) + counts, counts)] = half[np.argsort(word.astype(np.uint16), kind="stable")]
+    at = at.reshape(-1, 16)
+    sums = back[at[:, 0]]
+    for k in range(1, 16):
+        sums += back[at[:, k]]
+    held = np.flatnonzero(counts)
+    total[held] += np.add.reduceat(sums, firsts[held])
+
+
 def latent_directions(texts: DataFrame, idf: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """The ``rank`` leading right singular vectors of the passages' TF-IDF
-    matrix, from columns ``text`` and ``weight``.
+    """The ``rank`` leading right singular vectors of the TF-IDF matrix of all
+    passages, from columns ``text`` and ``weight``.
 
     Each is divided by its singular value. What all passages have in common,
-    such as the language, then counts no more than what sets them apart.
+    such as the language, then counts no more than what sets them apart. The
+    texts are read once: the matrix's product with random vectors holds the
+    directions and, with those vectors, their singular values.
     """
-    def apply(matrix: np.ndarray) -> np.ndarray:
-        """The passages' matrix, transposed, times itself, times ``matrix``."""
-        sent, matrix_shape = texts.sparkSession.sparkContext.broadcast((idf, matrix.astype(np.float32))), matrix.shape
-
-        def multiply(batches):
-            idf, matrix = sent.value
-            total = np.zeros(matrix.shape)
-            for batch in batches:
-                weights = batch.column("weight").to_numpy()
-                for first, words, rows in _texts(batch.column("text")):
-                    row, begins, ends = _passages(rows)
-                    lengths = ends - begins
-                    if not len(row):
-                        continue
-                    starts = np.cumsum(lengths) - lengths
-                    word = _buckets(words)[np.repeat(begins - starts, lengths) + np.arange(lengths.sum())]
-                    value = idf[word]
-                    value = value / np.repeat(np.sqrt(np.add.reduceat(value ** 2, starts)), lengths)
-                    sketch = np.add.reduceat(matrix[word] * value[:, None], starts) * weights[first + row][:, None]
-                    order = np.argsort(word, kind="stable")
-                    held, at = np.unique(word[order], return_index=True)
-                    total[held] += np.add.reduceat(sketch[np.repeat(np.arange(len(row)), lengths)[order]] * value[order][:, None], at)
-            # Only the words that this task has seen travel to where they are summed.
-            for part in range(SUMS):
-                held = part + SUMS * np.flatnonzero(total[part::SUMS].any(axis=1))
-                if len(held):
-                    yield batch_of(part, held, total[held])
-
-        def batch_of(part, held, values):
-            return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([held.tobytes()]), pa.array([values.astype(np.float32).tobytes()])], ["part", "words", "sums"])
-
-        def add(table: pa.Table) -> pa.Table:
-            total = np.zeros(matrix_shape)
-            for held, sums in zip(table.column("words"), table.column("sums")):
-                total[np.frombuffer(held.as_py(), np.int64)] += np.frombuffer(sums.as_py(), np.float32).reshape(-1, matrix_shape[1])
-            part = table.column("part")[0].as_py()
-            held = np.arange(part, WORDS, SUMS)
-            return pa.Table.from_batches([batch_of(part, held, total[held])])
-
-        schema, result = "part long, words binary, sums binary", np.zeros(matrix_shape)
-        for r in texts.mapInArrow(multiply, schema).groupBy("part").applyInArrow(add, schema).collect():
-            result[np.frombuffer(r["words"], np.int64)] = np.frombuffer(r["sums"], np.float32).reshape(-1, matrix_shape[1])
-        sent.destroy()
-        return result
-
-    basis, _ = np.linalg.qr(apply(np.random.default_rng(11).standard_normal((WORDS, rank))))
-    values, vectors = np.linalg.eigh(basis.T @ apply(basis))
+    chance = np.random.default_rng(11).standard_normal((WORDS, rank)).astype(np.float32)
+    sketch = np.vstack([idf[:, None] * chance, np.zeros(rank)]).astype(np.float32)
+    sent = texts.sparkSession.sparkContext.broadcast((np.append(idf, 0.0), sketch))
+
+    def multiply(batches):
+        idf, sketch = sent.value
+        total, found = np.zeros((WORDS, rank)), []
+        for batch in batches:
+            weights = batch.column("weight").to_numpy()
+            for first, words, rows in _texts(batch.column("text")):
+                if len(words):
+                    found.append(_sketches(words, rows, weights[first:first + len(rows) - 1], idf, sketch))
+                if sum(len(bucket) for bucket, *_ in found) >= PIECE:
+                    _add_by_word(total, found)
+                    found = []
+        if found:
+            _add_by_word(total, found)
+        total *= idf[:-1, None]
+        # Only the words that this task has seen travel to where they are summed.
+        for part in range(SUMS):
+            held = part + SUMS * np.flatnonzero(total[part::SUMS].any(axis=1))
+            if len(held):
+                yield batch_of(part, held, total[held])
+
+    def batch_of(part, held, values):
+        return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([held.tobytes()]), pa.array([values.astype(np.float32).tobytes()])], ["part", "words", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        part = table.column("part")[0].as_py()
+        total = np.zeros((WORDS // SUMS, rank))
+        for held, sums in zip(table.column("words"), table.column("sums")):
+            total[np.frombuffer(held.as_py(), np.int64) // SUMS] += np.frombuffer(sums.as_py(), np.float32).reshape(-1, rank)
+        return pa.Table.from_batches([batch_of(part, np.arange(part, WORDS, SUMS), total)])
+
+    schema, product = "part long, words binary, sums binary", np.zeros((WORDS, rank))
+    for r in texts.mapInArrow(multiply, schema).groupBy("part").applyInArrow(add, schema).collect():
+        product[np.frombuffer(r["words"], np.int64)] = np.frombuffer(r["sums"], np.float32).reshape(-1, rank)
+    sent.destroy()
+    core = chance.T.astype(float) @ product
+    values, vectors = np.linalg.eigh((core + core.T) / 2)
     kept = values > 1e-6 * max(values.max(), 1e-9)
-    return basis @ vectors[:, kept] / np.sqrt(values[kept])
+    directions, singular, _ = np.linalg.svd(product @ (vectors[:, kept] / np.sqrt(values[kept])), full_matrices=False)
+    kept = singular > 1e-3 * max(singular.max(initial=0.0), 1e-9)
+    return directions[:, kept] / singular[kept]
 
 
 def common_words(a: list[int], b: list[int]) -> int:
@@ -211,10 +262,10 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         return docs.sparkSession.createDataFrame([], schema)
     idf = word_weights(docs)
     total = max(1, docs.count())
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < SAMPLE).select("text", F.lit(1.0).alias("weight"))
-    # The items weigh as much as the sample, so that their words shape the directions too.
-    asked = items.select("text", F.lit(10.0 * min(total, SAMPLE) / len(rows)).alias("weight"))
-    latent = idf[:, None] * latent_directions(sample.unionAll(asked).repartition(FIT_TASKS), idf)
+    # The items weigh as much as the documents, so that their words shape the directions too.
+    asked = items.select("text", F.lit(10.0 * total / len(rows)).alias("weight"))
+    texts = docs.select("text", F.lit(1.0).alias("weight")).unionAll(asked)
+    latent = idf[:, None] * latent_directions(texts.coalesce(max(FIT_TASKS, total // FIT_TEXTS)), idf)
     ask = np.stack([latent[_buckets(p)].sum(axis=0) for p in parts])
     ask /= np.maximum(np.linalg.norm(ask, axis=1, keepdims=True), 1e-12)
     short = np.array([len(p) <= SHORT for p in parts])

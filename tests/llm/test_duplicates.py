@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tarifflow.llm import decontamination, line_dedup, ngram_join, vector_dedup
@@ -156,6 +157,27 @@ def test_benchmark_items_and_paraphrases(spark):
     assert decontamination.find_items(frame, asked.where("item_id >= 50")).count() == 0
 
 
+def test_directions_come_from_all_passages(spark):
+    chance = random.Random(12)
+    subjects = [["".join(chance.choices("abcdefghij", k=6)) for _ in range(12)] for _ in range(6)]
+    texts = [" ".join(chance.choices(subjects[k % 6], k=chance.choice([1, 10, 16, 17, 40, 90]))) for k in range(6000)] + ["", None]
+    frame = spark.createDataFrame([(k, t, 1.0) for k, t in enumerate(texts)], "doc_id long, text string, weight double")
+    idf = decontamination.word_weights(frame)
+    gram = np.zeros((72, 72))
+    bucket = {w: int(next(decontamination._texts(pa.array([w])))[1][0] >> np.uint64(64 - decontamination.BITS)) for s in subjects for w in s}
+    at = {b: k for k, b in enumerate(sorted(set(bucket.values())))}
+    for text in texts[:-2]:
+        words = [bucket[w] for w in text.split()]
+        for k in range(0, max(1, len(words) - 16), 16):
+            row = np.bincount([at[w] for w in words[k:k + 32]], weights=[idf[w] for w in words[k:k + 32]], minlength=72)
+            gram += np.outer(row, row) / sum(idf[w] ** 2 for w in words[k:k + 32])
+    values, vectors = np.linalg.eigh(gram)
+    # Six subjects give six strong directions.
+    found = decontamination.latent_directions(frame.select("text", "weight"), idf)[sorted(at)][:, :6]
+    assert np.allclose(1 / np.linalg.norm(found, axis=0) ** 2, values[::-1][:6], rtol=0.02)
+    assert np.linalg.norm(vectors[:, -6:].T @ (found / np.linalg.norm(found, axis=0)), 2) > 0.99
+
+
 def test_short_items_fill_a_short_passage():
     chance = np.random.default_rng(2)
     rows = np.cumsum([0, 5, 0, 16, 17, 33, 200])
