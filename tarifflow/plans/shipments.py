@@ -93,15 +93,16 @@ def client_reclaim_statement(spark: SparkSession, root: str) -> DataFrame:
     """What each client can claim back per shipping year, and on how many orders.
 
     Claims are summed per order and year first, so that the joins carry a row
-    per order. Claims whose order or client is unknown are reported under null.
+    per order and counting them counts orders. Claims whose order or client is unknown are reported under null.
     """
     sums = lambda kind: [kind("lines").cast("long").alias("lines"), *[kind(c).alias(c) for c in ("paid", "owed", "reclaim")]]
-    per_order = (reclaim_claims(spark, root).withColumns({"year": F.year("l_shipdate"), "lines": F.lit(1)})
+    claims = tables.deal(reclaim_claims(spark, root), tables.read_table(spark, root, "lineitem").count(), "l_orderkey")
+    per_order = (claims.withColumns({"year": F.year("l_shipdate"), "lines": F.lit(1)})
                  .groupBy("l_orderkey", "year").agg(*sums(F.sum)))
     orders = tables.read_table(spark, root, "orders").groupBy(F.col("o_orderkey").alias("l_orderkey")).agg(F.min("o_custkey").alias("client"))
     clients = tables.read_table(spark, root, "customer").groupBy(F.col("c_custkey").alias("client")).agg(F.min("c_name").alias("name"))
     per_client = (per_order.join(orders, "l_orderkey", "left").groupBy("client", "year")
-                  .agg(F.countDistinct("l_orderkey").alias("orders"), *sums(F.sum)))
+                  .agg(F.count("l_orderkey").alias("orders"), *sums(F.sum)))
     return per_client.join(clients, "client", "left").select("client", "year", "name", "orders", "lines", "paid", "owed", "reclaim")
 
 
