@@ -8,9 +8,9 @@ partner must share at least one of. What meets in a list is compared n-gram
 by n-gram. The boundary is where the subsets would cost more than the lists.
 
 Documents with equal sets count as one. Within a list or subset key, members
-first link to one of them only; only lists whose members then still lie in
-different components are looked at pair by pair, so a large group of near
-copies costs about as much as its rows.
+first link to one of them only. Where members then still lie in different
+components, those pairs are looked at that can link by how many rarer n-grams
+each has, so a large group of near copies costs about as much as its rows.
 """
 
 from __future__ import annotations
@@ -31,10 +31,10 @@ from tarifflow.sources.tables import read_table
 SHINGLE = 4
 #: Documents link when their sets' overlap is at least so many hundredths of their union.
 PERCENT = 85
-#: An n-gram counts as frequent from this share of all on, so at most its inverse are.
-FREQUENT = 1 / (1 << 20)
-#: N-grams whose counts are looked at together, in which a frequent one shows up.
-COUNTED = 1 << 22
+#: N-grams are counted by the last bits of their hashes, in so many parts of so many buckets.
+PARTS, BUCKETS = 256, 1 << 14
+#: N-grams that are counted at once.
+COUNTED = 1 << 20
 #: What comparing two texts costs, in list or subset entries.
 COMPARISON = 40
 
@@ -70,47 +70,53 @@ def _node(members: np.ndarray) -> int:
 
 def scan_sets(docs: DataFrame, shingle: int) -> DataFrame:
     """``doc_id``, the ``node`` of its set and ``n_shingles`` for each document;
-    and rows with ``gram`` and its ``count`` for n-grams that may be frequent.
-
-    What holds a given share of all n-grams holds it in some window of
-    ``COUNTED`` of them too, so each window only reports those.
-    """
-    columns = ["doc_id", "node", "n_shingles", "gram", "count"]
+    and rows with a ``part`` of the buckets and how many n-grams fell into each
+    (``counts``, whole numbers of the width that the largest needs)."""
+    columns = {"doc_id": pa.int64(), "node": pa.int64(), "n_shingles": pa.int64(), "part": pa.int64(), "counts": pa.binary()}
 
     def batch_of(**known):
         rows = len(next(iter(known.values())))
-        return pa.RecordBatch.from_arrays([known.get(c, pa.nulls(rows, pa.int64())) for c in columns], columns)
-
-    def report(held):
-        grams, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts >= max(2, COUNTED * FREQUENT)
-        return batch_of(gram=pa.array(grams[often].view(np.int64)), count=pa.array(counts[often]))
+        return pa.RecordBatch.from_arrays([known.get(c, pa.nulls(rows, t)) for c, t in columns.items()], list(columns))
 
     def describe(batches):
-        held, size = [], 0
+        total, held, size = np.zeros(PARTS * BUCKETS, np.int64), [], 0
         for batch in batches:
             nodes, sizes = [], []
             for members in shingle_sets(batch.column("text"), shingle):
                 nodes.append(_node(members))
                 sizes.append(len(members))
-                held.append(members)
+                held.append(_bucket(members))
                 size += len(members)
                 if size >= COUNTED:
-                    yield report(held)
+                    total += np.bincount(np.concatenate(held), minlength=len(total))
                     held, size = [], 0
             yield batch_of(doc_id=batch.column("doc_id"), node=pa.array(nodes, pa.int64()), n_shingles=pa.array(sizes, pa.int64()))
         if held:
-            yield report(held)
+            total += np.bincount(np.concatenate(held), minlength=len(total))
+        if total.any():
+            counts = [c.astype(np.min_scalar_type(c.max())).tobytes() for c in total.reshape(PARTS, BUCKETS)]
+            yield batch_of(part=pa.array(range(PARTS), pa.int64()), counts=pa.array(counts, pa.binary()))
+
+    return docs.mapInArrow(describe, "doc_id long, node long, n_shingles long, part long, counts binary")
 
-    return docs.mapInArrow(describe, ", ".join(f"{c} long" for c in columns))
 
+def _bucket(members: np.ndarray) -> np.ndarray:
+    return (members & np.uint64(PARTS * BUCKETS - 1)).astype(np.int64)
 
-def frequent_shingles(counted: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent n-grams, sorted, and their counts."""
-    found = counted.groupBy("gram").agg(F.sum("count").alias("n")).where(F.col("n") >= max(2.0, total * FREQUENT)).toPandas()
-    grams = found["gram"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(grams)
-    return grams[order], found["n"].to_numpy(np.int64)[order]
+
+def shingle_levels(counted: DataFrame) -> np.ndarray:
+    """For each bucket, how frequent its n-grams are: eight levels for each doubling."""
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(BUCKETS, np.int64)
+        for counts in table.column("counts").to_pylist():
+            total += np.frombuffer(counts, f"u{len(counts) // BUCKETS}").astype(np.int64)
+        levels = np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8)
+        return pa.table({"part": table.column("part")[:1], "levels": pa.array([levels.tobytes()])})
+
+    levels = np.zeros((PARTS, BUCKETS), np.uint8)
+    for r in counted.select("part", "counts").groupBy("part").applyInArrow(add, "part long, levels binary").collect():
+        levels[r["part"]] = np.frombuffer(r["levels"], np.uint8)
+    return levels.ravel()
 
 
 def choose_boundary(sizes: dict[int, int], percent: int) -> int:
@@ -125,7 +131,7 @@ def choose_boundary(sizes: dict[int, int], percent: int) -> int:
     return boundary
 
 
-def set_keys(docs: DataFrame, shingle: int, percent: int, boundary: int, frequent) -> DataFrame:
+def set_keys(docs: DataFrame, shingle: int, percent: int, boundary: int, levels: np.ndarray) -> DataFrame:
     """Keys under which linked sets meet: ``key``, ``node``, ``size``, ``shared``,
     the size of the subset that the key stands for, 0 for a list, and ``place``,
     how many rarer n-grams the set has.
@@ -133,31 +139,26 @@ def set_keys(docs: DataFrame, shingle: int, percent: int, boundary: int, frequen
     Sets up to ``boundary`` are small. Sets that can still link to a small one
     have subsets as well as lists.
     """
-    model = docs.sparkSession.sparkContext.broadcast(frequent)
+    model = docs.sparkSession.sparkContext.broadcast(levels)
 
-    def keys_of(members, grams, counts):
+    def keys_of(members, levels):
         size = len(members)
         if size * percent <= boundary * 100:
             for lack in range(missing(size, percent) + 1):
                 subsets = np.array(list(combinations(members.tolist(), size - lack)), np.uint64)
                 yield mix64(mix64(subsets).sum(axis=1, dtype=np.uint64) + np.uint64(size - lack)), size - lack
         if size > boundary:
-            prefix = missing(size, percent) + 1
-            at = np.minimum(np.searchsorted(grams, members), max(0, len(grams) - 1))
-            often = grams[at] == members if len(grams) else np.zeros(size, bool)
-            rare = members[~often][:prefix]
-            rest = members[often][np.argsort(counts[at[often]], kind="stable")] if len(rare) < prefix else members[:0]
-            yield np.concatenate((rare, rest[:prefix - len(rare)])), 0
+            yield members[np.argsort(levels[_bucket(members)], kind="stable")[:missing(size, percent) + 1]], 0
 
     def write(batches):
-        grams, counts = model.value
+        levels = model.value
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 keys, nodes, sizes, shared, places = [], [], [], [], []
                 for members in shingle_sets(batch.column("text").slice(at, 1024), shingle):
                     if len(members):
                         node = _node(members)
-                        for found, common in keys_of(members, grams, counts):
+                        for found, common in keys_of(members, levels):
                             keys.append(found)
                             nodes.append(np.full(len(found), node, np.int64))
                             sizes.append(np.full(len(found), len(members), np.int32))
@@ -186,6 +187,14 @@ def _places_fit(percent: int):
     return _few(F.abs(before) + F.abs(F.col("size_a") - F.col("size_b") - before), percent)
 
 
+def _may_be_first(percent: int):
+    """Whether an n-gram can be the rarest that linked sets have in common: all
+    before it is then in one of them only. What holds for one that both have
+    also holds for the rarer ones that both have."""
+    rest = F.col("size_a") - F.col("place_a") - F.col("size_b") + F.col("place_b")
+    return _few(F.col("place_a") + F.col("place_b") + F.abs(rest), percent)
+
+
 def still_possible(met: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes that the lists where they met don't rule out.
 
@@ -194,7 +203,7 @@ def still_possible(met: DataFrame, percent: int) -> DataFrame:
     one of them has is known; linked sets differ in few.
     """
     alone = F.max("place_a") + F.max("place_b") + 2 - 2 * F.count("*")
-    return (met.where(_places_fit(percent)).groupBy("a", "b", "size_a", "size_b").agg(alone.alias("alone"))
+    return (met.where(_may_be_first(percent)).groupBy("a", "b", "size_a", "size_b").agg(alone.alias("alone"))
             .where(_few(F.col("alone"), percent)).select("a", "b"))
 
 
@@ -275,29 +284,29 @@ def link_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     scanned = stage(scan_sets(docs, shingle), "sets")
-    sets = scanned.where("count IS NULL").select("doc_id", "node", "n_shingles")
+    sets = scanned.where("part IS NULL").select("doc_id", "node", "n_shingles")
     classes = sets.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("first"))
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     small = {r["n_shingles"]: r["count"] for r in classes.where("n_shingles <= 40").groupBy("n_shingles").count().collect()}
-    keys = set_keys(docs, shingle, percent, choose_boundary(small, percent), frequent_shingles(scanned.where("count IS NOT NULL"), total))
+    keys = set_keys(docs, shingle, percent, choose_boundary(small, percent), shingle_levels(scanned.where("part IS NOT NULL")))
 
     # Keys that different sets have, with their members. In a subset key the
-    # smallest member links to whichever member links to any. A document has a
-    # key once, so of all rows no key holds more than a small share.
+    # smallest member links to whichever member links to any. In a list, the
+    # member with the fewest rarer n-grams has the least of its own, so of near
+    # copies most link to it. A document has a key once, so of all rows no key
+    # holds more than a small share.
     of_key = Window.partitionBy("key")
-    lowest = lambda c: F.min_by(c, "node").over(of_key)
-    members = keys.withColumns({"low": F.min("node").over(of_key), "size_low": lowest("size"), "place_low": lowest("place"),
-                                "high": F.max("node").over(of_key), "least": F.min("size").over(of_key)})
-    members = stage(members.where("low != high").distinct(), "members")
-    lists = members.where("shared = 0").drop("shared", "least", "high")
-    subsets = members.where("shared > 0")
+    members = keys.withColumns({"low": F.min("node").over(of_key), "high": F.max("node").over(of_key), "least": F.min("size").over(of_key),
+                                "centre": F.min(F.struct("place", "node", "size")).over(of_key)})
+    members = stage(members.where("low != high").drop("low", "high").distinct(), "members")
+    lists = members.where("shared = 0").drop("shared", "least")
+    subsets = members.where("shared > 0").drop("centre")
     centres = subsets.where("size = least").groupBy("key").agg(F.min("node").alias("centre"))
     proven = (subsets.where(_enough(F.col("shared"), F.col("size"), F.col("least"), percent)).join(centres, "key")
               .where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")))
 
-    end = lambda rows, name: rows.select("key", *[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in ("node", "size", "place", "part") if c in rows.columns])
-    to_one = lists.where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"), F.col("size").alias("size_a"), F.col("size_low").alias("size_b"),
-                                               F.col("place").alias("place_a"), F.col("place_low").alias("place_b"))
+    end = lambda rows, name: rows.select("key", *[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in ("node", "size", "place", "part", "low", "high") if c in rows.columns])
+    to_one = lists.where("node != centre.node").select(*[F.col(of + c).alias(name) for of, end in (("", "a"), ("centre.", "b"))
+                                                         for c, name in (("node", end), ("size", f"size_{end}"), ("place", f"place_{end}"))])
     to_one = to_one.where(_places_fit(percent)).select("a", "b").distinct()
     to_one = to_one.join(end(lists, "a"), "a").join(end(lists, "b"), ["b", "key"])
     links = stage(proven.unionAll(compare(still_possible(to_one, percent), docs, classes, shingle, percent)), "found")
@@ -308,7 +317,12 @@ def link_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     placed = lists.join(parts, "node", "left").select("key", "node", "size", "place", F.coalesce("component", "node").alias("part"))
     mixed = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q").select("key")
     open_lists = stage(placed.join(mixed, "key"), "open")
-    apart = end(open_lists, "a").join(end(open_lists, "b"), "key").where("a < b AND part_a != part_b")
+    # Whether two members can link there depends on their sizes and places, of
+    # which even a very long list has few, so these are paired first.
+    kinds = open_lists.groupBy("key", "size", "place").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    kinds = end(kinds, "a").join(end(kinds, "b"), "key").where(_may_be_first(percent)).where("least(low_a, low_b) != greatest(high_a, high_b)")
+    apart = (kinds.drop("low_a", "high_a", "low_b", "high_b").join(end(open_lists, "a"), ["key", "size_a", "place_a"])
+             .join(end(open_lists, "b"), ["key", "size_b", "place_b"]).where("a < b AND part_a != part_b"))
     parts = connected_components(links.unionAll(compare(still_possible(apart, percent), docs, classes, shingle, percent)))
 
     named = classes.join(parts, "node", "left").select("node", "first", F.coalesce("component", "node").alias("part"))

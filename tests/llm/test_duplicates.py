@@ -60,6 +60,22 @@ def test_near_copies_equal_brute_force(spark):
     assert found == {k: (len(s), parts[k]) for k, s in sets.items()}
 
 
+def test_large_groups_of_near_copies_meet_in_few_pairs(spark, monkeypatch):
+    chance, compare, met = random.Random(8), ngram_join.compare, []
+    base = [f"w{k}" for k in range(150)]
+    texts = [" ".join(base)]
+    for k in range(400):
+        words = list(base)
+        # Half of them are near the first text, the others near none.
+        for place in chance.sample(range(4, 146, 5), 2 if k % 2 else 8):
+            words[place] = f"x{k}"
+        texts.append(" ".join(words))
+    monkeypatch.setattr(ngram_join, "compare", lambda pairs, *rest: met.append(pairs.count()) or compare(pairs, *rest))
+    found = {r.doc_id: r.component_id for r in ngram_join.link_documents(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()}
+    assert found == {k: k if k % 2 else 0 for k in range(401)}
+    assert sum(met) < 10 * len(texts)
+
+
 def test_sketches_never_overstate_the_difference():
     chance = np.random.default_rng(9)
     for size in (0, 1, 30, 200, 900, 5000):
