@@ -38,6 +38,8 @@ COSINE = 0.4
 SHORT = 24
 #: Share of the item's words, in order, that prove it alone, or with its answer.
 VERBATIM, PARAPHRASE = 0.8, 0.6
+#: Words in a block, and 64-bit numbers in its signature, where each word sets a bit.
+BLOCK, SIGNATURE = 16, 8
 #: Closing words that stand for the answer of an item without one.
 ANSWER = 5
 
@@ -233,6 +235,34 @@ def common_words(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+def _signatures(words: np.ndarray) -> np.ndarray:
+    """For each block of words, a set of bits with one for each of its words."""
+    blocks = np.zeros(-(-len(words) // BLOCK) * SIGNATURE, np.uint64)
+    at = np.arange(len(words)) // BLOCK * SIGNATURE + (words >> np.uint64(6)).astype(np.int64) % SIGNATURE
+    np.bitwise_or.at(blocks, at, np.uint64(1) << (words & np.uint64(63)))
+    return blocks.reshape(-1, SIGNATURE)
+
+
+def _may_hold(blocks: np.ndarray, begins: np.ndarray, ends: np.ndarray, item: np.ndarray, wanted: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether each stretch of words may hold ``PARAPHRASE`` of its item's words.
+
+    ``wanted`` has each item's signature. A bit that no block of the stretch
+    has is a word that isn't there, so no stretch that holds enough is lost.
+    """
+    first, last = begins // BLOCK, (ends - 1) // BLOCK
+    # Two runs of 2^power blocks, which may overlap, cover a stretch.
+    power = np.frexp((last - first + 1).astype(float))[1] - 1
+    missing = np.zeros(len(item), np.int64)
+    for k in range(power.max(initial=-1) + 1):
+        if k:
+            blocks = np.vstack([blocks[:-(1 << k - 1)] | blocks[1 << k - 1:], blocks[-(1 << k - 1):]])
+        now = np.flatnonzero(power == k)
+        one, other, asked = first[now], last[now] + 1 - (1 << k), item[now]
+        for part in range(SIGNATURE):
+            missing[now] += np.bitwise_count(wanted[asked, part] & ~(blocks[one, part] | blocks[other, part]))
+    return sizes[item] - missing >= PARAPHRASE * sizes[item]
+
+
 def _queries(items: list) -> tuple[list, np.ndarray, np.ndarray]:
     """Words, distinct words and answer of each item; all passages' words with their ends; and the item of each passage."""
     words_of = lambda text: next((w.tolist() for _, w, _ in _texts(pa.array([text]))), [])
@@ -269,28 +299,35 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     ask = np.stack([latent[_buckets(p)].sum(axis=0) for p in parts])
     ask /= np.maximum(np.linalg.norm(ask, axis=1, keepdims=True), 1e-12)
     short = np.array([len(p) <= SHORT for p in parts])
-    model = docs.sparkSession.sparkContext.broadcast((np.vstack([latent, np.zeros(latent.shape[1])]).astype(np.float32), ask.astype(np.float32), owner, short, known))
+    sizes = np.array([len(words) for _, words, *_ in known])
+    wanted = np.stack([np.bitwise_or.reduce(_signatures(np.array(words, np.uint64)), axis=0) for _, words, *_ in known])
+    # Tasks gather the words' vectors by row, so each has to lie in one piece.
+    latent = np.ascontiguousarray(np.vstack([latent, np.zeros(latent.shape[1])]), np.float32)
+    model = docs.sparkSession.sparkContext.broadcast((latent, ask.astype(np.float32), owner, short, known, sizes, wanted))
 
     def search(batches):
-        latent, ask, owner, short, known = model.value
+        latent, ask, owner, short, known, sizes, wanted = model.value
         for batch in batches:
             ids, found = batch.column("doc_id"), {}
             for first, words, rows in _texts(batch.column("text")):
                 if not len(words):
                     continue
+                blocks = _signatures(words)
                 long_vectors, short_vectors = _latent_passages(words, rows, latent)
                 for (row, begins, ends), vectors, asked, owners in ((_passages(rows), long_vectors, ask, owner), (_short_passages(rows), short_vectors, ask[short], owner[short])):
                     if not len(asked):
                         continue
                     near = vectors @ asked.T
                     near /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
-                    for passage, query in zip(*(x.tolist() for x in np.nonzero(near >= COSINE))):
-                        item, words_of_item, distinct, answer = known[owners[query]]
-                        key, cosine = (first + row[passage], item), float(near[passage, query])
+                    passage, query = np.nonzero(near >= COSINE)
+                    place, reach = row[passage], sizes[owners[query]]
+                    starts, stops = np.maximum(rows[place], begins[passage] - reach), np.minimum(rows[place + 1], ends[passage] + reach)
+                    for k in np.flatnonzero(_may_hold(blocks, starts, stops, owners[query], wanted, sizes)):
+                        item, words_of_item, distinct, answer = known[owners[query[k]]]
+                        key, cosine = (first + place[k], item), float(near[passage[k], query[k]])
                         if found.get(key, (0, 0))[1] >= 1:
                             continue
-                        reach = len(words_of_item)
-                        around = words[max(rows[row[passage]], begins[passage] - reach):min(rows[row[passage] + 1], ends[passage] + reach)].tolist()
+                        around = words[starts[k]:stops[k]].tolist()
                         # Words that aren't there at all can't be in common.
                         if len(words_of_item) - len(distinct.difference(around)) < PARAPHRASE * len(words_of_item):
                             continue

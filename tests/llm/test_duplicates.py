@@ -217,6 +217,23 @@ def test_short_items_are_found_in_either_case(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_items(frame, asked).collect()} == {(k, k) for k in range(100)}
 
 
+def test_only_stretches_with_an_items_words_are_read_word_by_word():
+    chance = np.random.default_rng(3)
+    words = chance.integers(0, 1 << 63, 20000).astype(np.uint64)
+    items = [chance.integers(0, 1 << 63, size).astype(np.uint64) for size in chance.integers(1, 60, 50)]
+    begins = chance.integers(0, 19800, 3000)
+    ends, item = begins + chance.integers(1, 200, 3000), chance.integers(0, 50, 3000)
+    for begin, end, k in zip(begins[:1000], ends, item):
+        held = chance.permutation(items[k])[:end - begin]
+        words[begin:begin + len(held)] = held
+    sizes = np.array([len(i) for i in items])
+    wanted = np.stack([np.bitwise_or.reduce(decontamination._signatures(i), axis=0) for i in items])
+    kept = decontamination._may_hold(decontamination._signatures(words), begins, ends, item, wanted, sizes)
+    holds = np.array([np.isin(items[k], words[a:b]).sum() >= decontamination.PARAPHRASE * sizes[k] for a, b, k in zip(begins, ends, item)])
+    assert holds.sum() > 300 and kept[holds].all()
+    assert kept[~holds].mean() < 0.1
+
+
 def test_longest_common_subsequence():
     assert decontamination.common_words([1, 2, 3, 4, 2], [2, 9, 3, 2, 2]) == 3
     assert decontamination.common_words([1, 2], []) == 0
