Surrogates: join only texts that hold personal data (op2_pseudonyms)

Symptom: Replacing personal data shuffled 1.5 times as many bytes as the documents hold.
Evidence: 771 of 775 MB over 0.51 GB came from one join, which dealt out every text twice (whole and cut at its matches) to look for redrawn surrogates. About 6% of the texts hold anything to replace. The search for matches also ran over all texts four times.
Fix: Search each text once and keep what was found beside it. Only texts with a match go through the join, and they are cut up after it; the others are returned as they are.
Effect: at 0.6 GB of input CPU 1366 -> 474 s, shuffle 0.91 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.84 GB, longest task 57 -> 27 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 12847 -> 3139 s, shuffle 9.09 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 17.64 -> 18.40 GB, longest task 157 -> 63 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 528 -> 232 s, shuffle 0.23 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.55 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -108,18 +108,21 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     All columns of ``docs`` stay; one named ``replaced`` is overwritten. Values
     that differ in case only are one value. A null text stays null.
     """
-    found = docs.select(F.struct("*").alias("row"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found"), F.split("text", ANY).alias("between"))
+    # Texts are searched once. Few hold anything to replace, and only these have to meet the attempts of their values.
+    scanned = stage(docs.select(F.struct("*").alias("row"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found")), "matches")
+    held, others = scanned.where(F.size("found") > 0), scanned.where(F.coalesce(F.size("found"), F.lit(0)) <= 0)
     same = lambda value: F.when(kind_of(value) == "name", value).otherwise(F.lower(value))
-    values = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("v")).where("v IS NOT NULL").select(same(F.col("v")).alias("value")).distinct()
-    redrawn = _distinct_surrogates(values, key).select("value", "attempt")
-    ids = docs.select("doc_id", F.explode_outer(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("v")).where("v IS NOT NULL").select("doc_id", same(F.col("v")).alias("value")).distinct()
-    attempts = ids.join(redrawn, "value").groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("attempts")).withColumnRenamed("doc_id", "id")
-    joined = found.join(attempts, F.col("row.doc_id") == F.col("id"), "left")
+    ids = held.select(F.col("row.doc_id").alias("id"), F.explode(F.array_distinct("found")).alias("v")).select("id", same(F.col("v")).alias("value")).distinct()
+    redrawn = _distinct_surrogates(ids.select("value").distinct(), key).select("value", "attempt")
+    attempts = ids.join(redrawn, "value").groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("attempts"))
     new = F.transform("found", lambda v: surrogate(v, F.coalesce(F.element_at("attempts", same(v)), F.lit(0)), key))
-    text = F.array_join(F.transform("between", lambda part, k: F.concat(part, F.coalesce(F.get("new", k), F.lit("")))), "")
-    return (joined.select("row", "found", "between", new.alias("new"))
-            .select(*[F.when(F.size("found") > 0, text).otherwise(F.col("row.text")).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "replaced"],
-                    F.greatest(F.size("found"), F.lit(0)).alias("replaced")))
+    text = F.array_join(F.zip_with(F.split("row.text", ANY), new, lambda part, name: F.concat(part, F.coalesce(name, F.lit("")))), "")
+
+    def rows(some: DataFrame, text: Column, replaced: Column) -> DataFrame:
+        return some.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "replaced"], replaced.alias("replaced"))
+
+    return (rows(others, F.col("row.text"), F.lit(0))
+            .unionAll(rows(held.join(attempts, F.col("row.doc_id") == F.col("id"), "left"), text, F.size("found"))))
 
 
 def pseudonymise_documents(spark: SparkSession, root: str, key: str = "rotate this key") -> DataFrame:

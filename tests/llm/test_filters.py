@@ -35,6 +35,25 @@ def test_short_names_stay_distinct(spark):
     assert len(surrogates) == len(names) and not surrogates & {f"Mr. {n}" for n in names}
 
 
+def test_only_texts_with_something_to_replace_meet_other_rows(spark):
+    frame = spark.createDataFrame([(1, "Mr. Bo"), (2, "nothing"), (3, None)], "doc_id long, text string")
+    branches = pseudonyms.pseudonymise(frame, "key")._jdf.queryExecution().optimizedPlan().children()
+    joins = ["Join" in branches.apply(k).toString() for k in range(branches.size())]
+    assert joins == [False, True]
+
+
+def test_repeated_and_missing_ids_keep_their_rows(spark):
+    names = [f"{a}{b}" for a in "ABCDEFGHIJKLMN" for b in "aeiou"]
+    rows = [(k // 2, f"Mr. {n}", n, 7) for k, n in enumerate(names)] * 2 + [(None, "Mr. Weber", "w", 7), (None, None, "x", 7), (None, "plain", "y", 7), (0, "", "z", 7)]
+    found = pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string, found string, replaced int"), "key")
+    assert found.columns == ["doc_id", "text", "found", "replaced"]
+    got = found.collect()
+    assert sorted((r.found, r.doc_id is None, r.replaced) for r in got) == sorted((n, i is None, int("Mr." in (t or ""))) for i, t, n, _ in rows)
+    by_name = {n: {r.text for r in got if r.found == n} for n in names}
+    assert all(len(t) == 1 for t in by_name.values()) and len(set().union(*by_name.values())) == len(names)
+    assert {r.found: r.text for r in got if r.found in "xyz"} == {"x": None, "y": "plain", "z": ""}
+
+
 def test_rules_and_learned_verdicts(spark):
     urls = {1: "http://A.Example.ORG/es/1", 2: "https://x.org/en/12", 3: "http://example.org/en/12?x", 4: "http://b.com/de/", 5: None, 6: "no scheme",
             7: "http://org.net/de/3", 8: "http://notexample.org/es/1", 9: "http://org", 10: "http://b.com/fr/#a"}
