Near copies: look up texts once per comparison (op5_ngram_join, pipeline)

Symptom: Finding near copies shuffled nine times as many bytes as the documents hold.
Evidence: Over 0.51 GB, 3378 of 4757 MB written came from six joins that each dealt out all documents to find the texts of a few.
Fix: The first scan keeps a sketch of each set, so pairs are ruled out without their texts. Each of the two comparisons then looks up texts once, by a written list of ids; Spark deals out the documents for that only if the list is long.
Effect: at 0.6 GB of input CPU 659 -> 578 s, shuffle 1.59 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.12 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3793 -> 2768 s, shuffle 60.38 -> 20.38 GB, spill 0.00 -> 0.00 GB, read 54.76 -> 32.60 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 420 -> 425 s, shuffle 0.42 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.03 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 265 -> 265 MB.

@@ -69,10 +69,11 @@ def _node(members: np.ndarray) -> int:
 
 
 def scan_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id``, the ``node`` of its set and ``n_shingles`` for each document;
-    and rows with a ``part`` of the buckets and how many n-grams fell into each
-    (``counts``, whole numbers of the width that the largest needs)."""
-    columns = {"doc_id": pa.int64(), "node": pa.int64(), "n_shingles": pa.int64(), "part": pa.int64(), "counts": pa.binary()}
+    """``doc_id``, the ``node`` of its set, ``n_shingles`` and the set's ``sketch``
+    for each document; and rows with a ``part`` of the buckets and how many
+    n-grams fell into each (``counts``, whole numbers of the width that the
+    largest needs)."""
+    columns = {"doc_id": pa.int64(), "node": pa.int64(), "n_shingles": pa.int64(), "sketch": pa.binary(), "part": pa.int64(), "counts": pa.binary()}
 
     def batch_of(**known):
         rows = len(next(iter(known.values())))
@@ -81,23 +82,24 @@ def scan_sets(docs: DataFrame, shingle: int) -> DataFrame:
     def describe(batches):
         total, held, size = np.zeros(PARTS * BUCKETS, np.int64), [], 0
         for batch in batches:
-            nodes, sizes = [], []
+            nodes, sizes, sketches = [], [], []
             for members in shingle_sets(batch.column("text"), shingle):
                 nodes.append(_node(members))
                 sizes.append(len(members))
+                sketches.append(sketch(members))
                 held.append(_bucket(members))
                 size += len(members)
                 if size >= COUNTED:
                     total += np.bincount(np.concatenate(held), minlength=len(total))
                     held, size = [], 0
-            yield batch_of(doc_id=batch.column("doc_id"), node=pa.array(nodes, pa.int64()), n_shingles=pa.array(sizes, pa.int64()))
+            yield batch_of(doc_id=batch.column("doc_id"), node=pa.array(nodes, pa.int64()), n_shingles=pa.array(sizes, pa.int64()), sketch=pa.array(sketches, pa.binary()))
         if held:
             total += np.bincount(np.concatenate(held), minlength=len(total))
         if total.any():
             counts = [c.astype(np.min_scalar_type(c.max())).tobytes() for c in total.reshape(PARTS, BUCKETS)]
             yield batch_of(part=pa.array(range(PARTS), pa.int64()), counts=pa.array(counts, pa.binary()))
 
-    return docs.mapInArrow(describe, "doc_id long, node long, n_shingles long, part long, counts binary")
+    return docs.mapInArrow(describe, "doc_id long, node long, n_shingles long, sketch binary, part long, counts binary")
 
 
 def _bucket(members: np.ndarray) -> np.ndarray:
@@ -211,8 +213,9 @@ def sketch(members: np.ndarray) -> bytes:
     """For each of some buckets, whether an odd number of members falls into it.
     Two sets differ in at least as many members as their sketches do in buckets."""
     buckets = 1 << max(9, (4 * len(members)).bit_length())
-    held = np.bincount((members % np.uint64(buckets)).astype(np.int64), minlength=buckets)
-    return np.packbits((held & 1).astype(bool), bitorder="little").tobytes()
+    held = np.zeros(buckets, np.uint8)  # a byte each, as very long texts have millions of buckets
+    np.add.at(held, (members % np.uint64(buckets)).astype(np.int64), np.uint8(1))
+    return np.packbits(held & 1, bitorder="little").tobytes()
 
 
 def differing_buckets(one: bytes, other: bytes) -> int:
@@ -225,21 +228,19 @@ def differing_buckets(one: bytes, other: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def compare(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> DataFrame:
+def compare(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, classes: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Of the pairs ``a``, ``b`` of nodes, as many that really link as connect all that do.
 
-    Sketches rule out most pairs that don't link. Of the rest, each node's text
-    travels to its most likely partner first, and again only for pairs which that
-    left unconnected.
+    Sketches (``doc_id``, ``size``, ``sketch``) rule out most pairs that don't
+    link, and only texts of the rest are looked up, once. Each node's text travels
+    to its most likely partner first, and again only for pairs which that left
+    unconnected.
     """
-    def texts(some: DataFrame) -> DataFrame:
+    def of_nodes(some: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+        # Written first, so that their size is known when Spark chooses the join: only for many ids does it deal out all ``rows`` anew.
         involved = some.select("a").union(some.select("b")).distinct().join(classes, F.col("a") == F.col("node"))
-        return docs.join(involved.select("node", F.col("first").alias("doc_id")), "doc_id").select("node", "text")
-
-    def describe(batches):
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), shingle))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(sketch, sets), pa.binary())], ["node", "size", "sketch"])
+        involved = stage(involved.select("node", F.col("first").alias("doc_id")), "involved")
+        return stage(rows.join(involved, "doc_id").drop("doc_id"), name)
 
     def near(batches):
         for batch in batches:
@@ -259,14 +260,11 @@ def compare(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle: int,
             some = some.join(of.select(*[F.col(c).alias(end if c == "node" else f"{c}_{end}") for c in of.columns]), end)
         return some.select("a", "b", *[f"{c}_{end}" for c in of.columns if c != "node" for end in "ab"])
 
-    def linked(some: DataFrame) -> DataFrame:
-        some = stage(some, "asked")
-        return stage(with_both(some, stage(texts(some), "texts")).mapInArrow(check, "a long, b long"), "linked")
-
     pairs = stage(pairs, "pairs")
-    sketches = stage(texts(pairs).mapInArrow(describe, "node long, size long, sketch binary"), "sketches")
-    close = stage(with_both(pairs, sketches).mapInArrow(near, "a long, b long, apart long"), "near_pairs")
-    likely = close.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    close = stage(with_both(pairs, of_nodes(pairs, sketches, "sketches")).mapInArrow(near, "a long, b long, apart long"), "near_pairs")
+    texts = of_nodes(close, docs, "texts")
+    linked = lambda some: stage(with_both(some, texts).mapInArrow(check, "a long, b long"), "linked")
+    likely = stage(close.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")), "likely")
     links = linked(likely)
     parts = connected_components(links)
     part = lambda end: parts.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}"))
@@ -285,6 +283,7 @@ def link_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     scanned = stage(scan_sets(docs, shingle), "sets")
     sets = scanned.where("part IS NULL").select("doc_id", "node", "n_shingles")
+    sketches = scanned.where("part IS NULL").select("doc_id", F.col("n_shingles").alias("size"), "sketch")
     classes = sets.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("first"))
     small = {r["n_shingles"]: r["count"] for r in classes.where("n_shingles <= 40").groupBy("n_shingles").count().collect()}
     keys = set_keys(docs, shingle, percent, choose_boundary(small, percent), shingle_levels(scanned.where("part IS NOT NULL")))
@@ -309,7 +308,7 @@ def link_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
                                                          for c, name in (("node", end), ("size", f"size_{end}"), ("place", f"place_{end}"))])
     to_one = to_one.where(_places_fit(percent)).select("a", "b").distinct()
     to_one = to_one.join(end(lists, "a"), "a").join(end(lists, "b"), ["b", "key"])
-    links = stage(proven.unionAll(compare(still_possible(to_one, percent), docs, classes, shingle, percent)), "found")
+    links = stage(proven.unionAll(compare(still_possible(to_one, percent), docs, sketches, classes, shingle, percent)), "found")
     parts = connected_components(links)
 
     # Nodes of different components share only lists that hold several, so what
@@ -323,7 +322,7 @@ def link_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     kinds = end(kinds, "a").join(end(kinds, "b"), "key").where(_may_be_first(percent)).where("least(low_a, low_b) != greatest(high_a, high_b)")
     apart = (kinds.drop("low_a", "high_a", "low_b", "high_b").join(end(open_lists, "a"), ["key", "size_a", "place_a"])
              .join(end(open_lists, "b"), ["key", "size_b", "place_b"]).where("a < b AND part_a != part_b"))
-    parts = connected_components(links.unionAll(compare(still_possible(apart, percent), docs, classes, shingle, percent)))
+    parts = connected_components(links.unionAll(compare(still_possible(apart, percent), docs, sketches, classes, shingle, percent)))
 
     named = classes.join(parts, "node", "left").select("node", "first", F.coalesce("component", "node").alias("part"))
     smallest = named.groupBy("part").agg(F.min("first").alias("component_id"))

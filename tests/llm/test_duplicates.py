@@ -76,6 +76,26 @@ def test_large_groups_of_near_copies_meet_in_few_pairs(spark, monkeypatch):
     assert sum(met) < 10 * len(texts)
 
 
+def test_texts_are_looked_up_once_for_each_comparison(spark, monkeypatch):
+    chance, keep, plans = random.Random(4), ngram_join.stage, []
+    texts = [[f"w{k % 5}x{place}" for place in range(200)] for k in range(40)]
+    for words in texts:
+        words[chance.randrange(200)] = "other"
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string").alias("documents")
+    monkeypatch.setattr(ngram_join, "stage", lambda rows, name: plans.append(rows._jdf.queryExecution().analyzed().toString()) or keep(rows, name))
+    assert {r.component_id for r in ngram_join.link_documents(docs).collect()} == set(range(5))
+    assert sum("SubqueryAlias documents" in p and "Join" in p for p in plans) == 2
+
+
+def test_near_copies_with_repeated_and_missing_ids(spark):
+    words = [f"w{k}" for k in range(60)]
+    text = lambda last: " ".join(words[:-1] + [last])
+    rows = [(4, text("a")), (4, text("a")), (4, "something else"), (2, text("b")), (None, text("c")), (None, text("a")), (None, None), (7, None), (7, text("d")), (9, "something else")]
+    found = [tuple(r) for r in ngram_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    expected = [(2, 57, 2), (4, 1, 4), (4, 57, 2), (4, 57, 2), (7, 0, 7), (7, 57, 2), (9, 1, 4), (None, 0, None), (None, 57, 2), (None, 57, None)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_sketches_never_overstate_the_difference():
     chance = np.random.default_rng(9)
     for size in (0, 1, 30, 200, 900, 5000):
